@@ -4,28 +4,59 @@ A dimension or fact numbers its new rows after the highest key it already
 holds, in ascending order of the business key, so the result equals
 ``max(sk) + row_number() over (order by business key)``.
 
-A global ``row_number`` would pull every row into one task. Instead the rows
-are range-partitioned on the business key and sorted inside each range; the
-position of a row inside its range plus the number of rows in all earlier
-ranges gives its global rank. Only one small row per range (its size) is
-brought together, so the numbering scales with the cluster, and the ranks are
-reproducible because they depend on the key order only.
+A global ``row_number`` would pull every row into one task. Instead the key
+range is cut at approximate quantiles of the first key column into up to
+``MAX_RANGES`` ranges. A row's range is a pure function of its key (a
+balanced tree of comparisons that whole-stage codegen compiles), so every
+read of the input agrees on it. Rows are numbered inside their range by a
+window partitioned on the range, and each range's offset is the number of
+rows in the ranges before it; only one row per range is brought together.
+Because ranges, positions and offsets depend on the keys only, a recomputed
+task after an executor loss produces the same numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33  # monotonically_increasing_id: partition id above, row position below
+MAX_RANGES = 256
+_QUANTILE_ACCURACY = 10000
 
 
 def _range_count(df: DataFrame) -> int:
     setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     try:
-        return max(1, int(setting))
+        wanted = int(setting)
     except ValueError:
-        return 200
+        wanted = 200
+    return max(1, min(MAX_RANGES, wanted))
+
+
+def _boundaries(df: DataFrame, col: str, ranges: int) -> list:
+    """Distinct approximate quantiles cutting ``col`` into about ``ranges`` ranges."""
+    if ranges <= 1:
+        return []
+    probabilities = [i / ranges for i in range(1, ranges)]
+    row = df.agg(F.percentile_approx(col, probabilities, _QUANTILE_ACCURACY).alias("q")).first()
+    values = row["q"] or []
+    return sorted({v for v in values if v is not None})
+
+
+def _range_of(key: Column, bounds: list, lo: int = 0, hi: int | None = None) -> Column:
+    """Index of the range holding ``key``: the number of bounds <= key.
+
+    Built as a balanced tree of comparisons, so a row takes log2(ranges)
+    comparisons. NULL keys sort first and fall in range 0.
+    """
+    if hi is None:
+        hi = len(bounds)
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key.isNull() | (key < F.lit(bounds[mid])), _range_of(key, bounds, lo, mid)).otherwise(
+        _range_of(key, bounds, mid + 1, hi)
+    )
 
 
 def assign_surrogate_keys(
@@ -36,32 +67,27 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Add ``sk_col`` = ``start_after`` + rank of the row by ``order_by``, from 1.
 
-    Rows tied on ``order_by`` get distinct consecutive keys in an unspecified
-    order among themselves.
+    ``order_by`` columns sort ascending with NULLs first. Rows tied on all of
+    them get distinct consecutive keys in an unspecified order.
     """
-    # A fixed range count keeps adaptive execution from coalescing the ranges
-    # differently in the two places they are read below.
-    ranges = _range_count(df)
-    ranged = (
-        df.repartitionByRange(ranges, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_range", F.shiftright("_mid", _POSITION_BITS))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
-    )
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    bounds = _boundaries(df, order_by[0], _range_count(df))
+    with_range = df.withColumn("_range", _range_of(F.col(order_by[0]), bounds).cast("int"))
+    sizes = with_range.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
         F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    keyed = ranged.join(F.broadcast(offsets), "_range")
+    position = F.row_number().over(
+        Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    )
+    ranked = with_range.withColumn("_pos", position)
+    # One row per range: the broadcast is bounded by MAX_RANGES.
+    keyed = ranked.join(F.broadcast(offsets), "_range")
     return keyed.select(
-        (F.lit(start_after) + F.col("_offset") + F.col("_pos") + 1).cast("long").alias(sk_col),
+        (F.lit(start_after) + F.col("_offset") + F.col("_pos")).cast("long").alias(sk_col),
         *[F.col(c) for c in df.columns],
     )
 

@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"v(\d{6})\.published$")
+_SEGMENT = re.compile(r"v(\d{6})\.(?:(append)\.)?published$")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -44,7 +44,14 @@ def shared_root(spark: SparkSession, name: str) -> str:
 
 
 class TableStore:
-    """Published, versioned Parquet tables under one root folder."""
+    """Published, versioned Parquet tables under one root folder.
+
+    A table is a sequence of numbered segments. A *replace* segment holds the
+    whole table; an *append* segment holds rows added after the segments
+    before it. The table's content is its latest published replace segment
+    plus every published append segment after it, so an incremental load adds
+    one folder instead of rewriting history.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,44 +63,57 @@ class TableStore:
     def version_path(self, table: str, version: int) -> str:
         return f"{self.table_dir(table)}/v{version:06d}"
 
-    def versions(self, table: str) -> list[int]:
+    def _listing(self, table: str) -> list[str]:
         fs, hpath = _hadoop_fs(self.spark, self.table_dir(table))
         if not fs.exists(hpath):
             return []
+        return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+    def segments(self, table: str) -> list[tuple[int, str]]:
+        """Published segments as (number, kind), oldest first."""
         found = []
-        for status in fs.listStatus(hpath):
-            match = _VERSION.match(status.getPath().getName())
+        for name in self._listing(table):
+            match = _SEGMENT.match(name)
             if match:
-                found.append(int(match.group(1)))
+                found.append((int(match.group(1)), match.group(2) or "replace"))
         return sorted(found)
 
+    def live_segments(self, table: str) -> list[int]:
+        """Segments that make up the table now: the last replace and later appends."""
+        live: list[int] = []
+        for number, kind in self.segments(table):
+            if kind == "replace":
+                live = [number]
+            else:
+                live.append(number)
+        return live
+
     def current_version(self, table: str) -> int | None:
-        versions = self.versions(table)
-        return versions[-1] if versions else None
+        segments = self.segments(table)
+        return segments[-1][0] if segments else None
 
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
 
     def read(self, table: str) -> DataFrame | None:
-        """The latest published version of ``table``, or None before its first load."""
-        version = self.current_version(table)
-        if version is None:
-            return None
-        path = self.version_path(table, version)
-        return self.spark.read.option("basePath", path).parquet(path)
+        """The table as published now, or None before its first load."""
+        parts = None
+        for number in self.live_segments(table):
+            path = self.version_path(table, number)
+            part = self.spark.read.option("basePath", path).parquet(path)
+            parts = part if parts is None else parts.unionByName(part)
+        return parts
 
     def _next_version(self, table: str) -> int:
-        fs, hpath = _hadoop_fs(self.spark, self.table_dir(table))
         highest = 0
-        if fs.exists(hpath):
-            for status in fs.listStatus(hpath):
-                match = re.match(r"v(\d{6})", status.getPath().getName())
-                if match:
-                    highest = max(highest, int(match.group(1)))
+        for name in self._listing(table):
+            match = re.match(r"v(\d{6})", name)
+            if match:
+                highest = max(highest, int(match.group(1)))
         return highest + 1
 
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as a new, not yet published version and return its number."""
+        """Write ``df`` as a new, not yet published segment and return its number."""
         version = self._next_version(table)
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -101,11 +121,21 @@ class TableStore:
         writer.parquet(self.version_path(table, version))
         return version
 
-    def publish(self, table: str, version: int) -> DataFrame:
-        fs, hpath = _hadoop_fs(self.spark, f"{self.version_path(table, version)}.published")
+    def publish(self, table: str, version: int, kind: str = "replace") -> DataFrame:
+        """Make a staged segment visible to readers."""
+        suffix = ".append.published" if kind == "append" else ".published"
+        fs, hpath = _hadoop_fs(self.spark, f"{self.version_path(table, version)}{suffix}")
         fs.create(hpath, False).close()
         return self.read(table)
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write and publish a new version of ``table``; return it as read back."""
+        """Write and publish a new whole version of ``table``; return it as read back."""
         return self.publish(table, self.stage(table, df, partition_by))
+
+    def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write and publish rows added to ``table``; return the whole table."""
+        return self.publish(table, self.stage(table, df, partition_by), "append")
+
+    def read_segment(self, table: str, version: int) -> DataFrame:
+        path = self.version_path(table, version)
+        return self.spark.read.option("basePath", path).parquet(path)
