@@ -17,11 +17,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.text import null_default
-from martlet.operators.dimensions import load_insert_only, load_scd1, load_scd2
+from martlet.operators.dimensions import (
+    classify_versioned, load_insert_only, load_scd1, load_scd2, load_scd2_single_version,
+)
 from martlet.operators.keys import assign_surrogate_keys
 from martlet.operators.lookups import lookup, require_resolved, split_matched
 from martlet.plans.common import DEFAULT_AS_OF, scratch_store
@@ -125,6 +127,50 @@ def customer_dimension(
     ).select(*DIM_CUSTOMER_COLUMNS)
 
 
+def customer_changes(dim: DataFrame, rows: DataFrame) -> DataFrame:
+    """Label incoming customer rows 'new', 'changed' or 'unchanged' against the dimension.
+
+    ``type1_changed``: a name or the e-mail differs from the pair's values;
+    ``type2_changed``: the street address differs from the pair's newest
+    version. Both are false for new pairs; comparisons are NULL-safe and exact.
+    """
+    flags = classify_versioned(
+        dim, rows.drop("_country_found"), CUSTOMER_KEYS, CUSTOMER_TYPE1, CUSTOMER_TYPE2,
+        "customer_sk", "end_date",
+    )
+    t1, t2 = F.col("type1_changed"), F.col("type2_changed")
+    return flags.select(
+        *CUSTOMER_KEYS,
+        F.when(~F.col("_exists"), F.lit("new")).when(t1 | t2, F.lit("changed"))
+        .otherwise(F.lit("unchanged")).alias("change"),
+        t1.alias("type1_changed"), t2.alias("type2_changed"),
+    )
+
+
+def one_address_per_customer(rows: DataFrame) -> DataFrame:
+    """Reduce customer rows to one per customer: the lowest active address, else the lowest."""
+    w = Window.partitionBy("customer_id").orderBy(
+        (F.col("status_id") != ACTIVE).cast("int"), F.col("address_id")
+    )
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def customer_dimension_by_customer(
+    dim: DataFrame | None, rows: DataFrame, as_of: dt.datetime
+) -> DataFrame:
+    """Customer dimension keyed on the customer alone, one current version each.
+
+    An address change wins over a name change: the current version is closed
+    with status 2 and a new version carries every incoming value. A name or
+    e-mail change alone overwrites the current version only.
+    """
+    source = one_address_per_customer(rows.drop("_country_found"))
+    return load_scd2_single_version(
+        dim, source, "customer_id", CUSTOMER_TYPE1, ["address_id", *CUSTOMER_TYPE2, "country_sk"],
+        "customer_sk", as_of,
+    ).select(*DIM_CUSTOMER_COLUMNS)
+
+
 def bridge_rows(
     book_author: DataFrame, dim_book: DataFrame, dim_author: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

@@ -38,3 +38,15 @@ def advance_marks(marks: DataFrame, candidates: DataFrame) -> DataFrame:
         F.greatest(F.col("last_load_date"), F.coalesce(F.col("_candidate"), F.col("last_load_date")))
         .cast("timestamp_ntz").alias("last_load_date"),
     )
+
+
+def extract_after_mark(df: DataFrame, marks: DataFrame, table: str, date_col: str) -> DataFrame:
+    """Rows of ``df`` whose ``date_col`` (a date, taken at 00:00:00) is strictly after the mark.
+
+    The mark is read once and the filter is a literal on the date column, so
+    it reaches the Parquet scan.
+    """
+    mark = read_mark(marks, table)
+    if mark is None:
+        return df
+    return df.where(F.col(date_col) > F.lit(mark.date()))
