@@ -171,6 +171,22 @@ def author_sales(fact: DataFrame, bridge: DataFrame, dim_author: DataFrame) -> D
     )
 
 
+def authors_filter_total(
+    fact: DataFrame, bridge: DataFrame, dim_author: DataFrame, names: list[str]
+) -> DataFrame:
+    """Totals over lines whose book has any of the named authors, each line once.
+
+    The filter is a semi join on the books of those authors, so a book with
+    two selected co-authors is still counted a single time.
+    """
+    books = bridge.join(dim_author.where(F.col("author_name").isin(*names)).select("author_sk"),
+                        "author_sk", "left_semi").select("book_sk")
+    return fact.join(books, "book_sk", "left_semi").agg(
+        money_sum("total_revenue"), F.sum("quantity").cast("long").alias("quantity"),
+        F.count(F.lit(1)).alias("line_count"),
+    )
+
+
 def bridge_counts(bridge: DataFrame, dim_author: DataFrame) -> DataFrame:
     """Book-author pairs per author surrogate key."""
     counts = bridge.groupBy("author_sk").agg(F.count(F.lit(1)).alias("book_count"))

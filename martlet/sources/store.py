@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SEGMENT = re.compile(r"v(\d{6})\.(?:(append)\.)?published$")
+_SEGMENT = re.compile(r"v(\d{6})\.(?:(append)\.)?(?:t([\w-]+)\.)?published$")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -71,13 +71,21 @@ class TableStore:
 
     def segments(self, table: str) -> list[tuple[int, str]]:
         """Published segments as (number, kind), oldest first."""
+        return [(number, kind) for number, kind, _ in self.tagged_segments(table)]
+
+    def tagged_segments(self, table: str) -> list[tuple[int, str, str | None]]:
+        """Published segments as (number, kind, tag), oldest first."""
         found = []
         for name in self._listing(table):
             match = _SEGMENT.match(name)
             if match:
-                found.append((int(match.group(1)), match.group(2) or "replace"))
+                found.append((int(match.group(1)), match.group(2) or "replace", match.group(3)))
         return sorted(found)
 
+    def has_tag(self, table: str, tag: str) -> bool:
+        """True when a published segment of ``table`` carries ``tag``."""
+        return any(t == tag for _, _, t in self.tagged_segments(table))
+
     def live_segments(self, table: str) -> list[int]:
         """Segments that make up the table now: the last replace and later appends."""
         live: list[int] = []
@@ -118,12 +126,29 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(table, version))
+        path = self.version_path(table, version)
+        writer.parquet(path)
+        if not self._has_data(path):
+            # A partitioned write of no rows leaves no file; keep the schema.
+            self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
         return version
 
-    def publish(self, table: str, version: int, kind: str = "replace") -> DataFrame:
-        """Make a staged segment visible to readers."""
-        suffix = ".append.published" if kind == "append" else ".published"
+    def _has_data(self, path: str) -> bool:
+        fs, hpath = _hadoop_fs(self.spark, path)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return True
+        return False
+
+    def publish(self, table: str, version: int, kind: str = "replace", tag: str | None = None) -> DataFrame:
+        """Make a staged segment visible to readers; ``tag`` names what it holds.
+
+        The marker is one file created atomically, so a segment and its tag
+        are published together or not at all.
+        """
+        suffix = (".append" if kind == "append" else "") + (f".t{tag}" if tag else "") + ".published"
         fs, hpath = _hadoop_fs(self.spark, f"{self.version_path(table, version)}{suffix}")
         fs.create(hpath, False).close()
         return self.read(table)
@@ -132,9 +157,11 @@ class TableStore:
         """Write and publish a new whole version of ``table``; return it as read back."""
         return self.publish(table, self.stage(table, df, partition_by))
 
-    def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def append(
+        self, table: str, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None,
+    ) -> DataFrame:
         """Write and publish rows added to ``table``; return the whole table."""
-        return self.publish(table, self.stage(table, df, partition_by), "append")
+        return self.publish(table, self.stage(table, df, partition_by), "append", tag)
 
     def read_segment(self, table: str, version: int) -> DataFrame:
         path = self.version_path(table, version)
