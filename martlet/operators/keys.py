@@ -5,22 +5,25 @@ holds, in ascending order of the business key, so the result equals
 ``max(sk) + row_number() over (order by business key)``.
 
 A global ``row_number`` would pull every row into one task. Instead the key
-range is cut at approximate quantiles of the first key column into up to
-``MAX_RANGES`` ranges. A row's range is a pure function of its key (a
-balanced tree of comparisons that whole-stage codegen compiles), so every
-read of the input agrees on it. Rows are numbered inside their range by a
-window partitioned on the range, and each range's offset is the number of
-rows in the ranges before it; only one row per range is brought together.
-Because ranges, positions and offsets depend on the keys only, a recomputed
-task after an executor loss produces the same numbers.
+range is cut at approximate quantiles of the first key column into as many
+ranges as the session has shuffle partitions (up to ``MAX_RANGES``). A row's
+range is a pure function of its key (a binary search over the cut points,
+done by Spark ML's ``Bucketizer`` inside generated code), so every read of
+the input agrees on it. Rows are numbered inside their range by a window
+partitioned on the range, and each range's offset is the number of rows in
+the ranges before it; only one row per range is brought together. Because
+ranges, positions and offsets depend on the keys only, a recomputed task
+after an executor loss produces the same numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-MAX_RANGES = 256
+MAX_RANGES = 8192
 _QUANTILE_ACCURACY = 10000
 
 
@@ -33,30 +36,25 @@ def _range_count(df: DataFrame) -> int:
     return max(1, min(MAX_RANGES, wanted))
 
 
-def _boundaries(df: DataFrame, col: str, ranges: int) -> list:
+def _boundaries(df: DataFrame, col: str, ranges: int) -> list[float]:
     """Distinct approximate quantiles cutting ``col`` into about ``ranges`` ranges."""
-    if ranges <= 1:
+    if ranges <= 1 or not isinstance(df.schema[col].dataType, NumericType):
         return []
     probabilities = [i / ranges for i in range(1, ranges)]
     row = df.agg(F.percentile_approx(col, probabilities, _QUANTILE_ACCURACY).alias("q")).first()
-    values = row["q"] or []
-    return sorted({v for v in values if v is not None})
+    return sorted({float(v) for v in (row["q"] or []) if v is not None})
 
 
-def _range_of(key: Column, bounds: list, lo: int = 0, hi: int | None = None) -> Column:
-    """Index of the range holding ``key``: the number of bounds <= key.
-
-    Built as a balanced tree of comparisons, so a row takes log2(ranges)
-    comparisons. NULL keys sort first and fall in range 0.
-    """
-    if hi is None:
-        hi = len(bounds)
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key.isNull() | (key < F.lit(bounds[mid])), _range_of(key, bounds, lo, mid)).otherwise(
-        _range_of(key, bounds, mid + 1, hi)
+def _with_range(df: DataFrame, col: str, bounds: list[float]) -> DataFrame:
+    """Add ``_range``: the index of the range holding ``col``; NULL keys get -1 and sort first."""
+    if not bounds:
+        return df.withColumn("_range", F.when(F.col(col).isNull(), F.lit(-1)).otherwise(F.lit(0)))
+    bucketizer = Bucketizer(
+        splits=[float("-inf"), *bounds, float("inf")], inputCol="_key", outputCol="_bucket",
+        handleInvalid="keep",
     )
+    keyed = bucketizer.transform(df.withColumn("_key", F.col(col).cast("double")))
+    return keyed.withColumn("_range", F.coalesce(F.col("_bucket").cast("int"), F.lit(-1))).drop("_key", "_bucket")
 
 
 def assign_surrogate_keys(
@@ -71,7 +69,7 @@ def assign_surrogate_keys(
     them get distinct consecutive keys in an unspecified order.
     """
     bounds = _boundaries(df, order_by[0], _range_count(df))
-    with_range = df.withColumn("_range", _range_of(F.col(order_by[0]), bounds).cast("int"))
+    with_range = _with_range(df, order_by[0], bounds)
     sizes = with_range.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
@@ -84,7 +82,7 @@ def assign_surrogate_keys(
         Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     )
     ranked = with_range.withColumn("_pos", position)
-    # One row per range: the broadcast is bounded by MAX_RANGES.
+    # One row per range: the broadcast is bounded by MAX_RANGES + 1 rows.
     keyed = ranked.join(F.broadcast(offsets), "_range")
     return keyed.select(
         (F.lit(start_after) + F.col("_offset") + F.col("_pos")).cast("long").alias(sk_col),

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -222,9 +223,14 @@ def write_book(store: TableStore, src: Sources, dim_language: DataFrame) -> tupl
 def write_customer(
     store: TableStore, src: Sources, dim_country: DataFrame, as_of: dt.datetime
 ) -> DataFrame:
-    rows = customer_rows(src.shopper, src.customer_address, src.address, dim_country)
-    require_resolved(rows, ["_country_found"], "dim_customer country")
-    return store.write("dim_customer", customer_dimension(store.read("dim_customer"), rows, as_of))
+    rows = customer_rows(src.shopper, src.customer_address, src.address, dim_country).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        require_resolved(rows, ["_country_found"], "dim_customer country")
+        return store.write("dim_customer", customer_dimension(store.read("dim_customer"), rows, as_of))
+    finally:
+        rows.unpersist()
 
 
 def write_bridge(

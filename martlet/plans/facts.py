@@ -168,7 +168,7 @@ def load_fact_orders(
     resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_resolved(resolved, LINE_MARKERS, "fact_orders")
-        batch = fact_rows(resolved, max_key(existing, "order_line_sk"))
+        batch = fact_rows(resolved, store.newest_max("fact_orders", "order_line_sk") or 0)
         version = store.stage("fact_orders", batch, partition_by=["order_month"])
         store.publish("fact_orders", version, "append")
     finally:

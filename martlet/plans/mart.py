@@ -20,7 +20,7 @@ published, so a stop never skips data.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,15 +56,22 @@ class RunStopped(RuntimeError):
 
 @dataclass
 class Mart:
-    """Read access to the published tables of one mart."""
+    """Read access to the published tables of one mart.
+
+    Published versions never change, so each table is read (and its files
+    listed) once per ``Mart`` and the DataFrame is reused by every report.
+    """
 
     store: TableStore
+    _frames: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        df = self.store.read(name)
-        if df is None:
-            raise LookupError(f"table {name} has not been published in {self.store.root}")
-        return df
+        if name not in self._frames:
+            df = self.store.read(name)
+            if df is None:
+                raise LookupError(f"table {name} has not been published in {self.store.root}")
+            self._frames[name] = df
+        return self._frames[name]
 
     @property
     def fact_orders(self) -> DataFrame:
@@ -86,9 +93,11 @@ class Mart:
         raise AttributeError(name)
 
     def calendar(self) -> Calendar:
-        dim = self.table("dim_date")
-        row = dim.where(F.col("year") > 1900).agg(F.min("date"), F.max("date")).first()
-        return Calendar(dim, row[0], row[1])
+        if "_calendar" not in self._frames:
+            dim = self.table("dim_date")
+            row = dim.where(F.col("year") > 1900).agg(F.min("date"), F.max("date")).first()
+            self._frames["_calendar"] = Calendar(dim, row[0], row[1])
+        return self._frames["_calendar"]
 
 
 def current_marks(store: TableStore) -> DataFrame:
@@ -177,6 +186,7 @@ def table_counts(store: TableStore, tables: tuple[str, ...] = MART_TABLES) -> Da
 
 
 _PUBLISHED: dict[tuple[str, str, dt.datetime], str] = {}
+_MARTS: dict[str, Mart] = {}
 
 
 def published_mart(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Mart:
@@ -187,14 +197,16 @@ def published_mart(spark: SparkSession, source_dir: str, as_of: dt.datetime = DE
     """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
     root = _PUBLISHED.get(key)
+    if root is not None and root in _MARTS:
+        return _MARTS[root]
     if root is not None:
         store = TableStore(spark, root)
         if all(store.exists(t) for t in MART_TABLES):
-            return Mart(store)
+            return _MARTS.setdefault(root, Mart(store))
     store = scratch_store(spark, "mart")
     mart = refresh(store, Sources(spark, source_dir), as_of)
     _PUBLISHED[key] = store.root
-    return mart
+    return _MARTS.setdefault(store.root, mart)
 
 
 # ------------------------------------------------------------- jobs

@@ -18,6 +18,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SEGMENT = re.compile(r"v(\d{6})\.(?:(append)\.)?(?:t([\w-]+)\.)?published$")
 
@@ -56,6 +57,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, object] = {}
 
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -107,11 +109,22 @@ class TableStore:
         """The table as published now, or None before its first load."""
         parts = None
         for number in self.live_segments(table):
-            path = self.version_path(table, number)
-            part = self.spark.read.option("basePath", path).parquet(path)
+            part = self.read_segment(table, number)
             parts = part if parts is None else parts.unionByName(part)
         return parts
 
+    def newest_max(self, table: str, col: str):
+        """Highest ``col`` of an append table whose segments only ever add larger values.
+
+        Reads segments from the newest back and stops at the first holding a
+        value, so a load never scans the table's history for its next key.
+        """
+        for number in reversed(self.live_segments(table)):
+            value = self.read_segment(table, number).agg(F.max(col)).first()[0]
+            if value is not None:
+                return value
+        return None
+
     def _next_version(self, table: str) -> int:
         highest = 0
         for name in self._listing(table):
@@ -128,6 +141,9 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         path = self.version_path(table, version)
         writer.parquet(path)
+        if not partition_by:
+            # Reading back a version written here needs no footer to learn its schema.
+            self._schemas[path] = df.schema
         if not self._has_data(path):
             # A partitioned write of no rows leaves no file; keep the schema.
             self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
@@ -165,4 +181,8 @@ class TableStore:
 
     def read_segment(self, table: str, version: int) -> DataFrame:
         path = self.version_path(table, version)
-        return self.spark.read.option("basePath", path).parquet(path)
+        reader = self.spark.read.option("basePath", path)
+        schema = self._schemas.get(path)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
