@@ -359,6 +359,66 @@ def write_summaries(store: TableStore, summaries: dict[str, DataFrame]) -> DataF
     return out
 
 
+def language_year_sales(fact: DataFrame, dim_book: DataFrame, dim_language: DataFrame) -> DataFrame:
+    """Revenue, units and lines per book language and order year."""
+    reduced = fact.groupBy("book_sk", key_year("date_sk").alias("year")).agg(*_sales_measures())
+    named = reduced.join(dim_book.select("book_sk", "language_sk"), "book_sk").join(
+        dim_language.select("language_sk", "language_id", "language_name"), "language_sk"
+    )
+    return named.groupBy("language_id", "language_name", "year").agg(
+        money_sum("total_revenue"), F.sum("quantity").cast("long").alias("quantity"),
+        F.sum("line_count").cast("long").alias("line_count"),
+    )
+
+
+def author_year_sales(fact: DataFrame, bridge: DataFrame, dim_author: DataFrame) -> DataFrame:
+    """Many-to-many author revenue per order year, with each year's plain total.
+
+    As in :func:`author_sales`, a line counts once per distinct author name of
+    its book; the total row of a year (``author_name`` NULL, ``is_total``
+    true) counts each of the year's lines once.
+    """
+    by_book = fact.groupBy("book_sk", key_year("date_sk").alias("year")).agg(*_sales_measures())
+    names = bridge.join(dim_author.select("author_sk", "author_name"), "author_sk").select(
+        "book_sk", "author_name"
+    ).distinct()
+    authors = names.join(by_book, "book_sk").groupBy("author_name", "year").agg(
+        *_resum(["total_revenue", "quantity", "line_count"])
+    ).withColumn("is_total", F.lit(False))
+    totals = by_book.groupBy("year").agg(*_resum(["total_revenue", "quantity", "line_count"])).select(
+        F.lit(None).cast("string").alias("author_name"), "year", "total_revenue", "quantity", "line_count",
+        F.lit(True).alias("is_total"),
+    )
+    return authors.unionByName(totals).select(
+        "author_name", "year", "is_total", F.col("total_revenue").cast("decimal(38,2)").alias("total_revenue"),
+        F.col("quantity").cast("long").alias("quantity"), F.col("line_count").cast("long").alias("line_count"),
+    )
+
+
+def entity_sales(fact: DataFrame, dim_customer: DataFrame, entities: DataFrame) -> DataFrame:
+    """Revenue and orders per real customer (entity of linked shopper records)."""
+    by_customer = fact.groupBy("customer_sk").agg(
+        F.sum("total_revenue").alias("total_revenue"), F.count(F.lit(1)).alias("line_count")
+    )
+    orders = fact.select("customer_sk", "order_id").distinct()
+    placed = (
+        by_customer.join(dim_customer.select("customer_sk", "customer_id"), "customer_sk")
+        .join(entities.select("customer_id", "entity_id", "entity_size"), "customer_id")
+    )
+    order_counts = (
+        orders.join(dim_customer.select("customer_sk", "customer_id"), "customer_sk")
+        .join(entities.select("customer_id", "entity_id"), "customer_id")
+        .groupBy("entity_id").agg(F.count_distinct("order_id").alias("orders"))
+    )
+    per_entity = placed.groupBy("entity_id", "entity_size").agg(
+        money_sum("total_revenue"), F.sum("line_count").cast("long").alias("line_count"),
+        F.count_distinct("customer_id").alias("buying_records"),
+    )
+    return per_entity.join(order_counts, "entity_id").select(
+        "entity_id", "entity_size", "buying_records", "orders", "line_count", "total_revenue"
+    )
+
+
 # -------------------------------------------------------- lifecycle cube
 
 def lifecycle_by_status(fact_history: DataFrame) -> DataFrame:
@@ -650,6 +710,27 @@ def materialize_aggregates(spark, source_dir: str) -> DataFrame:
     return write_summaries(scratch_store(spark, "summaries"), monthly_summaries(m.fact_orders, m.dim_customer))
 
 
+def revenue_by_language_and_year(spark, source_dir: str) -> DataFrame:
+    """Revenue and units per book language and order year."""
+    m = _mart(spark, source_dir)
+    return language_year_sales(m.fact_orders, m.dim_book, m.dim_language)
+
+
+def author_sales_by_year(spark, source_dir: str) -> DataFrame:
+    """Author revenue per order year through the bridge, with yearly totals."""
+    m = _mart(spark, source_dir)
+    return author_year_sales(m.fact_orders, m.author_book, m.dim_author)
+
+
+def revenue_by_customer_entity(spark, source_dir: str) -> DataFrame:
+    """Revenue per real customer, after linking shopper records entered more than once."""
+    from martlet.plans.stewardship import customer_entities
+    from martlet.sources.reader import Sources
+
+    m, src = _mart(spark, source_dir), Sources(spark, source_dir)
+    return entity_sales(m.fact_orders, m.dim_customer, customer_entities(src.shopper, src.customer_address))
+
+
 def role_playing_dates(spark, source_dir: str) -> DataFrame:
     """Lifecycle measures by month under each date role."""
     return lifecycle_by_role_month(_mart(spark, source_dir).fact_order_history)
