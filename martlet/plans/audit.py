@@ -107,14 +107,10 @@ def stuck_orders(history: DataFrame, as_of: dt.datetime, days: int = STUCK_AFTER
     Sorted by days stuck, longest first.
     """
     keyed = history.where(F.col("order_id").isNotNull())
-    highest = F.max("status_id").over(Window.partitionBy("order_id"))
-    received = keyed.select(
-        "order_id", "status_id", "status_date", highest.alias("_highest")
-    ).where(
-        (F.col("status_id") == RECEIVED)
-        & F.col("status_date").isNotNull()
-        & (F.col("_highest") <= RECEIVED)
-    )
+    moved_on = keyed.where(F.col("status_id") > RECEIVED).select("order_id").distinct()
+    received = keyed.where(
+        (F.col("status_id") == RECEIVED) & F.col("status_date").isNotNull()
+    ).join(moved_on, "order_id", "left_anti")
     out = received.select(
         "order_id",
         F.col("status_date").alias("received_date"),

@@ -13,10 +13,9 @@ single reject reason:
 Rows delivered twice (same history id) are one event: one copy is judged by
 the rules and every further copy is a duplicate.
 
-The whole judgement is one plan: the log is shuffled once by order id, the two
-windows that find copies and duplicates reuse that partitioning, and the order
-lookup joins on the same key. Rows without an order id cannot match anything
-and are judged on their own, so a flood of them never lands in one task.
+The whole judgement is one plan built from aggregates and joins only, so a
+hot order, a hot (order, status, time) or a large group of copies is combined
+map-side or split by adaptive execution instead of gathered into one task.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import midnight, ts_literal
@@ -61,22 +60,48 @@ class CleaningCheckFailed(RuntimeError):
     """Clean and rejected rows do not add up to the input."""
 
 
+# Extra copies of one event are re-emitted in chunks of at most this many rows,
+# spread over tasks, so a group of copies holding much of the log never
+# lands in one task.
+COPY_CHUNK = 100_000
+TRIPLE = ["order_id", "status_id", "status_date"]
+
+
+def _extra_copies(events: DataFrame) -> DataFrame:
+    """One row per further copy of each event (``_copies - 1`` per event)."""
+    extra = events.where(F.col("_copies") > 1).select(
+        *HISTORY_COLUMNS, (F.col("_copies") - 1).alias("_n")
+    )
+    chunks = extra.select(
+        *HISTORY_COLUMNS, "_n",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"),
+    ).repartition("history_id", "_chunk")
+    size = F.least(F.lit(COPY_CHUNK).cast("long"), F.col("_n") - F.col("_chunk") * COPY_CHUNK)
+    return chunks.select(
+        *HISTORY_COLUMNS, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i")
+    ).select(*HISTORY_COLUMNS, F.lit(REASON_DUPLICATE).alias("reject_reason"))
+
+
 def label_events(history: DataFrame, orders: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Every event-log row with ``reject_reason`` (NULL for a clean row)."""
+    """Every event-log row with ``reject_reason`` (NULL for a clean row).
+
+    Copies are identical rows, so the log is first reduced to one row per
+    distinct event with its number of copies (combined map-side). Each
+    distinct event is judged once by the rules; the lowest history id of
+    every (order, status, time) comes from an aggregate joined back, and the
+    order date from a join on the order. A hot key in either join is split
+    by adaptive execution; no window ever gathers a group into one task.
+    """
     cutoff = ts_literal(as_of)
-    keyed = history.where(F.col("order_id").isNotNull()).repartition("order_id")
-    copy_rank = F.row_number().over(
-        Window.partitionBy("order_id", "history_id").orderBy("status_id", "status_date")
-    )
-    first_id = F.min("history_id").over(
-        Window.partitionBy("order_id", "status_id", "status_date")
+    events = history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    firsts = events.where(F.col("order_id").isNotNull()).groupBy(*TRIPLE).agg(
+        F.min("history_id").alias("_first_id")
     )
-    ranked = keyed.select(*HISTORY_COLUMNS, copy_rank.alias("_copy"), first_id.alias("_first_id"))
     order_dates = orders.select("order_id", "order_date", F.lit(True).alias("_order_found"))
-    joined = ranked.join(order_dates, "order_id", "left")
+    joined = events.join(firsts, TRIPLE, "left").join(order_dates, "order_id", "left")
     reason = first_matching_rule([
-        (F.col("_copy") > 1, F.lit(REASON_DUPLICATE)),
-        (F.col("status_id").isNull() | F.col("status_date").isNull(), F.lit(REASON_NULL)),
+        (F.col("order_id").isNull() | F.col("status_id").isNull() | F.col("status_date").isNull(),
+         F.lit(REASON_NULL)),
         (F.col("_order_found").isNull(), F.lit(REASON_ORPHAN)),
         (~is_known_status(F.col("status_id")), F.lit(REASON_INVALID_STATUS)),
         (F.col("status_date") < midnight("order_date"),
@@ -84,18 +109,8 @@ def label_events(history: DataFrame, orders: DataFrame, as_of: dt.datetime) -> D
         (F.col("status_date") > cutoff, F.lit(REASON_FUTURE)),
         (F.col("history_id") > F.col("_first_id"), F.lit(REASON_DUPLICATE)),
     ])
-    judged = joined.select(*HISTORY_COLUMNS, reason.alias("reject_reason"))
-
-    unkeyed_copy = F.row_number().over(
-        Window.partitionBy("history_id").orderBy("status_id", "status_date")
-    )
-    unkeyed = history.where(F.col("order_id").isNull()).select(
-        *HISTORY_COLUMNS,
-        F.when(unkeyed_copy > 1, F.lit(REASON_DUPLICATE))
-        .otherwise(F.lit(REASON_NULL))
-        .alias("reject_reason"),
-    )
-    return judged.unionByName(unkeyed)
+    judged = joined.select(*HISTORY_COLUMNS, reason.alias("reject_reason"), "_copies")
+    return judged.drop("_copies").unionByName(_extra_copies(judged))
 
 
 def clean_rows(labelled: DataFrame) -> DataFrame:

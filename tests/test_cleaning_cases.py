@@ -126,3 +126,20 @@ def test_lifecycle_of_the_clean_log(log):
         5: (0, 0, 0, 3, "Delivered", 0),
         6: (2, -1, 0, 26, "Delivery In Progress", 0),
     }
+
+
+def test_many_copies_of_one_event_are_spread_in_chunks(spark, log, monkeypatch):
+    history, orders = log
+    monkeypatch.setattr(cleaning, "COPY_CHUNK", 3)
+    # Made up for the test: one event delivered eleven times, another four times.
+    copies = history.where(F.col("history_id") == 2)
+    for _ in range(10):
+        history = history.unionByName(copies)
+    for _ in range(3):
+        history = history.unionByName(history.where(F.col("history_id") == 15).limit(1))
+    labelled = cleaning.label_events(history, orders, AS_OF)
+    two = [r["reject_reason"] for r in labelled.where(F.col("history_id") == 2).collect()]
+    assert len(two) == 11 and two.count(None) == 1 and two.count(cleaning.REASON_DUPLICATE) == 10
+    fifteen = [r["reject_reason"] for r in labelled.where(F.col("history_id") == 15).collect()]
+    assert sorted(fifteen) == sorted([cleaning.REASON_NULL] + [cleaning.REASON_DUPLICATE] * 3)
+    assert labelled.count() == history.count()
