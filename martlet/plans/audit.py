@@ -74,20 +74,25 @@ def status_regressions(history: DataFrame) -> DataFrame:
     """2H: events whose status is lower than the one recorded just before it.
 
     Events of an order are ordered by time (NULL first), then history id.
-    Cancelled and Returned may follow anything.
+    Cancelled and Returned may follow anything. Copies of an event sit next
+    to each other, so only the first copy can regress: the ordered pass runs
+    over distinct events (copies combined map-side) and reports each
+    regressing event once.
     """
+    events = history.where(F.col("order_id").isNotNull()).select(*HISTORY_COLUMNS).distinct()
     w = Window.partitionBy("order_id").orderBy(F.col("status_date").asc_nulls_first(), "history_id")
-    seq = history.where(F.col("order_id").isNotNull()).select(
+    seq = events.select(
         "order_id", "status_id", "status_date",
         F.lag("status_id").over(w).alias("prev_status_id"),
         F.lag("status_date").over(w).alias("prev_status_date"),
         F.lag(F.lit(1)).over(w).alias("_has_prev"),
     )
-    return seq.where(
+    regressing = seq.where(
         F.col("_has_prev").isNotNull()
         & (F.col("status_id") < F.col("prev_status_id"))
         & ~F.col("status_id").isin(*EXEMPT_FROM_REGRESSION)
-    ).drop("_has_prev")
+    )
+    return regressing.select("order_id", "status_id", "status_date", "prev_status_id", "prev_status_date")
 
 
 def skipped_statuses(history: DataFrame) -> DataFrame:

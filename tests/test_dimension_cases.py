@@ -184,3 +184,19 @@ def test_text_defects(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r["d"] for r in df.select(text_defect(F.col("v")).alias("d")).collect()]
     assert got == ["corrupt", "empty", "empty", "mixed_script", None, None, None]
+
+
+def test_customer_keyed_variant_lets_an_address_change_win(spark):
+    first = dims.customer_dimension_by_customer(
+        None, rows(spark, [(1, "Ann", "Lee", "a@x", 10, "1", "Main", "Oslo", 1, 1),
+                           (1, "Ann", "Lee", "a@x", 12, "5", "Far", "Rome", 1, 2)]), T1)
+    assert [(r["address_id"], r["end_date"]) for r in first.collect()] == [(10, None)]
+    moved = dims.customer_dimension_by_customer(
+        first, rows(spark, [(1, "Ann", "Lee", "b@x", 11, "2", "High", "Bergen", 1, 1)]), T2)
+    got = by_sk(moved)
+    assert got[1]["end_date"] == T2 and got[1]["status_id"] == 2 and got[1]["email"] == "a@x"
+    assert got[2]["address_id"] == 11 and got[2]["email"] == "b@x" and got[2]["end_date"] is None
+    renamed = dims.customer_dimension_by_customer(
+        moved, rows(spark, [(1, "Ann", "Berg", "b@x", 11, "2", "High", "Bergen", 1, 1)]), T2 + dt.timedelta(days=1))
+    got = by_sk(renamed)
+    assert len(got) == 2 and got[2]["last_name"] == "Berg" and got[1]["last_name"] == "Lee"
