@@ -154,7 +154,8 @@ def run_cleaning(
             raise CleaningCheckFailed(
                 f"{kept} clean + {rejected} rejected rows != {total} input rows"
             )
-        clean = store.publish("order_history_clean", clean_version)
+        store.publish("order_history_clean", clean_version)
+        clean = store.read("order_history_clean")
     finally:
         labelled.unpersist()
     return clean, quarantine

@@ -39,8 +39,7 @@ def load_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact after one incremental load from the seed mark into an empty table."""
     mart, src = published_mart(spark, source_dir), Sources(spark, source_dir)
     store = scratch_store(spark, "fact")
-    sales_load(store, mart, src, WATERMARK_SEED)
-    return read_fact_orders(store)
+    return sales_load(store, mart, src, WATERMARK_SEED)
 
 
 def load_fact_orders_full(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -158,7 +158,7 @@ class TableStore:
                 return True
         return False
 
-    def publish(self, table: str, version: int, kind: str = "replace", tag: str | None = None) -> DataFrame:
+    def publish(self, table: str, version: int, kind: str = "replace", tag: str | None = None) -> None:
         """Make a staged segment visible to readers; ``tag`` names what it holds.
 
         The marker is one file created atomically, so a segment and its tag
@@ -167,17 +167,18 @@ class TableStore:
         suffix = (".append" if kind == "append" else "") + (f".t{tag}" if tag else "") + ".published"
         fs, hpath = _hadoop_fs(self.spark, f"{self.version_path(table, version)}{suffix}")
         fs.create(hpath, False).close()
-        return self.read(table)
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write and publish a new whole version of ``table``; return it as read back."""
-        return self.publish(table, self.stage(table, df, partition_by))
+        self.publish(table, self.stage(table, df, partition_by))
+        return self.read(table)
 
     def append(
         self, table: str, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None,
     ) -> DataFrame:
         """Write and publish rows added to ``table``; return the whole table."""
-        return self.publish(table, self.stage(table, df, partition_by), "append", tag)
+        self.publish(table, self.stage(table, df, partition_by), "append", tag)
+        return self.read(table)
 
     def read_segment(self, table: str, version: int) -> DataFrame:
         path = self.version_path(table, version)
