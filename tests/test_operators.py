@@ -68,3 +68,35 @@ def test_components_match_union_find(spark):
         spark.createDataFrame(links, "node long, group string"),
     )
     assert {r["node"]: r["component"] for r in got.collect()} == _union_find(nodes, links)
+
+
+def test_row_shaping_operators(spark):
+    from decimal import Decimal
+
+    import pytest
+    from pyspark.sql import types as T
+
+    from martlet.operators.transforms import (
+        ConversionError, conditional_split, conform_to_schema, convert_types, delete_by_key, update_by_key,
+    )
+
+    df = spark.createDataFrame([(1, "a", "5"), (2, None, "x"), (3, "ccc", None)], "id long, name string, n string")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("flag", T.IntegerType()),
+                           T.StructField("name", T.StringType())])
+    shaped = conform_to_schema(df, schema, {"flag": F.lit(0)})
+    assert shaped.columns == ["id", "flag", "name"] and {r["flag"] for r in shaped.collect()} == {0}
+
+    routed = conditional_split(df, [("short", F.length("name") == 1), ("any", F.col("name").isNotNull())])
+    assert {r["id"]: r["route"] for r in routed.collect()} == {1: "short", 2: "default", 3: "any"}
+
+    with pytest.raises(ConversionError):
+        convert_types(df, {"n": "int"})
+    with pytest.raises(ConversionError):
+        convert_types(df, {}, {"name": 2})
+    money = convert_types(spark.createDataFrame([("1.25",)], "p string"), {"p": "decimal(10,2)"})
+    assert money.first()["p"] == Decimal("1.25")
+
+    changes = spark.createDataFrame([(1, "A"), (3, "C")], "id long, name string")
+    updated = update_by_key(df, changes, ["id"], ["name"], where=F.col("id") > 1)
+    assert {r["id"]: r["name"] for r in updated.collect()} == {1: "a", 2: None, 3: "C"}
+    assert sorted(r["id"] for r in delete_by_key(df, changes, ["id"]).collect()) == [2]
