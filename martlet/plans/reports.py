@@ -14,12 +14,14 @@ Money stays decimal; counts are counts, never sums of identifiers.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import key_month, key_to_date, key_year, real_key
 from martlet.operators.cubes import money_sum, rollup_levels, share_percent, top_n_per_group
-from martlet.plans.common import scratch_store
+from martlet.plans.common import DEFAULT_AS_OF, scratch_store
 from martlet.plans.mart import Mart, published_mart
 from martlet.sources.store import TableStore
 
@@ -525,6 +527,41 @@ def delays_by_method(fact_history: DataFrame, dim_shipping: DataFrame) -> DataFr
     )
 
 
+# Age bands of open orders, in days since their latest event: (label, first day, last day).
+AGE_BANDS = (("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91+", 91, None))
+OPEN_STATUSES = ("Order Received", "Pending Delivery", "Delivery In Progress")
+
+
+def open_order_ageing(
+    fact_history: DataFrame, dim_shipping: DataFrame, as_of: dt.datetime,
+) -> DataFrame:
+    """Orders still open at ``as_of`` per shipping method and age band.
+
+    An order is open while its current status is received, pending or in
+    progress; its age is the calendar days from its latest real stage date
+    to ``as_of``'s date.
+    """
+    stage_dates = [
+        F.when(real_key(key), key_to_date(key)) for key in
+        ("order_received_sk", "pending_delivery_sk", "in_progress_sk", "delivered_sk", "cancelled_sk", "returned_sk")
+    ]
+    open_orders = fact_history.where(F.col("current_status").isin(*OPEN_STATUSES)).select(
+        "shipping_sk", F.datediff(F.lit(as_of.date()), F.greatest(*stage_dates)).alias("_age")
+    )
+    band = None
+    for label, lo, hi in AGE_BANDS:
+        cond = F.col("_age") >= lo if hi is None else F.col("_age").between(lo, hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    banded = open_orders.withColumn("age_band", band.otherwise(F.lit("future")))
+    counts = banded.groupBy("shipping_sk", "age_band").agg(
+        F.count(F.lit(1)).alias("open_orders"), F.max("_age").alias("oldest_days")
+    )
+    named = counts.join(dim_shipping.select("shipping_sk", "method_name"), "shipping_sk")
+    return named.groupBy("method_name", "age_band").agg(
+        F.sum("open_orders").cast("long").alias("open_orders"), F.max("oldest_days").cast("int").alias("oldest_days")
+    )
+
+
 def cancellations_by_year(fact_history: DataFrame) -> DataFrame:
     by_year = fact_history.groupBy(key_year("order_received_sk").alias("year")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("is_cancelled").cast("long").alias("cancelled")
@@ -743,6 +780,23 @@ def order_drillthrough(spark, source_dir: str, year: int = 2024) -> DataFrame:
                                          m.dim_shipping_method, year)
 
 
+def stuck_order_ageing(spark, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Orders still open at the run time, by shipping method and days since their latest event."""
+    m = _mart(spark, source_dir)
+    return open_order_ageing(m.fact_order_history, m.dim_shipping_method, as_of)
+
+
+def text_quarantine_summary(spark, source_dir: str) -> DataFrame:
+    """Damaged-text flags per table, column and reason."""
+    from martlet.plans.stewardship import corrupt_text
+    from martlet.sources.reader import Sources
+
+    flagged = corrupt_text(Sources(spark, source_dir))
+    return flagged.groupBy("table_name", "column_name", "reason").agg(
+        F.count(F.lit(1)).alias("flagged_values"), F.count_distinct("value").alias("distinct_values")
+    )
+
+
 def pending_time(spark, source_dir: str) -> DataFrame:
     """Average and longest days from received to pending delivery, per method."""
     m = _mart(spark, source_dir)
