@@ -10,10 +10,10 @@ single reject reason:
 5. the status time is after the run's ``as_of``;
 6. the same (order, status, time) already occurs with a lower history id.
 
-Rows delivered twice (same history id) are one event: one copy is judged by
+Rows delivered twice (same history id) are one event: one copy is decided by
 the rules and every further copy is a duplicate.
 
-The whole judgement is one plan built from aggregates and joins only, so a
+The whole decision is one plan built from aggregates and joins only, so a
 hot order, a hot (order, status, time) or a large group of copies is combined
 map-side or split by adaptive execution instead of gathered into one task.
 """
@@ -87,7 +87,7 @@ def label_events(history: DataFrame, orders: DataFrame, as_of: dt.datetime) -> D
 
     Copies are identical rows, so the log is first reduced to one row per
     distinct event with its number of copies (combined map-side). Each
-    distinct event is judged once by the rules; the lowest history id of
+    distinct event is decided once by the rules; the lowest history id of
     every (order, status, time) comes from an aggregate joined back, and the
     order date from a join on the order. A hot key in either join is split
     by adaptive execution; no window ever gathers a group into one task.
@@ -109,8 +109,8 @@ def label_events(history: DataFrame, orders: DataFrame, as_of: dt.datetime) -> D
         (F.col("status_date") > cutoff, F.lit(REASON_FUTURE)),
         (F.col("history_id") > F.col("_first_id"), F.lit(REASON_DUPLICATE)),
     ])
-    judged = joined.select(*HISTORY_COLUMNS, reason.alias("reject_reason"), "_copies")
-    return judged.drop("_copies").unionByName(_extra_copies(judged))
+    decided = joined.select(*HISTORY_COLUMNS, reason.alias("reject_reason"), "_copies")
+    return decided.drop("_copies").unionByName(_extra_copies(decided))
 
 
 def clean_rows(labelled: DataFrame) -> DataFrame:
@@ -134,9 +134,9 @@ def backup_table(df: DataFrame, location: str) -> DataFrame:
 def run_cleaning(
     store: TableStore, history: DataFrame, orders: DataFrame, as_of: dt.datetime
 ) -> tuple[DataFrame, DataFrame]:
-    """The cleaning job: back up, judge, write quarantine and clean log, check.
+    """The cleaning job: back up, decide, write quarantine and clean log, check.
 
-    The raw log is copied to a new backup before anything else. The judged
+    The raw log is copied to a new backup before anything else. The decided
     rows are computed once and kept while both outputs are written; the clean
     log is published only after clean plus rejected rows are shown to equal
     the input rows.

@@ -22,16 +22,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.dates import (
-    SENTINEL_KEY, date_key, date_key_or_sentinel, day_diff, key_month, key_to_date,
-)
+from martlet.functions.dates import date_key, date_key_or_sentinel, day_diff, key_to_date
 from martlet.functions.status import (
     CANCELLED, DELIVERED, IN_PROGRESS, PENDING, RECEIVED, RETURNED, status_label,
 )
 from martlet.operators.keys import assign_surrogate_keys, max_key
-from martlet.operators.lookups import (
-    UnresolvedKeyError, current_members, lookup, require_resolved, split_matched,
-)
+from martlet.operators.lookups import current_members, lookup, require_resolved
 from martlet.sources.schemas import FACT_ORDER_HISTORY_COLUMNS, FACT_ORDERS_COLUMNS
 from martlet.sources.store import TableStore
 
@@ -297,9 +293,9 @@ def lifecycle_rows(
         F.when(F.col("order_received_date").isNull(), F.lit("No Order Received date"))
         .when(~in_calendar, F.lit("Stage date outside the calendar"))
     )
-    judged = staged.withColumn("reject_reason", reason)
-    rejects = judged.where(F.col("reject_reason").isNotNull())
-    ok = judged.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    decided = staged.withColumn("reject_reason", reason)
+    rejects = decided.where(F.col("reject_reason").isNotNull())
+    ok = decided.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
     members = current_members(dim_customer, "customer_id", "customer_sk", open_only=False)
     keyed = lookup(ok, members, {"customer_id": "customer_id"}, {"customer_sk": "customer_sk"},

@@ -64,7 +64,7 @@ def test_each_row_gets_the_first_rule_it_breaks(log):
     assert {h for h, r in reasons.items() if r is None} == {1, 2, 3, 4, 6, 7, 9, 10, 11, 12, 13, 14}
 
 
-def test_copies_of_one_event_are_judged_once(spark, log):
+def test_copies_of_one_event_are_decided_once(spark, log):
     history, orders = log
     # A whole row delivered twice, and a NULL-order row delivered twice.
     doubled = history.unionByName(history.where(F.col("history_id").isin(1, 15)))

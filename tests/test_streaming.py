@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martlet.plans.cleaning import clean_rows, label_events, rejected_rows
 from martlet.sources.reader import Sources
 from martlet.sources.store import TableStore
-from martlet.streaming.events import VERDICTS, clean_event_stream, clean_view, quarantine_view
+from martlet.streaming.events import DECISIONS, clean_event_stream, clean_view, quarantine_view
 
 AS_OF = dt.datetime(2026, 1, 1)
 
@@ -29,15 +29,15 @@ def test_stream_with_restart_matches_batch_cleaning(spark, small, tmp_path):
     store = TableStore(spark, str(tmp_path / "mart"))
     checkpoint = str(tmp_path / "checkpoint")
     clean_event_stream(spark, str(incoming / "*"), orders, store, checkpoint, AS_OF)
-    first_segments = store.live_segments(VERDICTS)
+    first_segments = store.live_segments(DECISIONS)
     twins.coalesce(1).write.parquet(str(incoming / "part3"))
     clean_event_stream(spark, str(incoming / "*"), orders, store, checkpoint, AS_OF)
-    assert len(store.live_segments(VERDICTS)) == len(first_segments) + 1
+    assert len(store.live_segments(DECISIONS)) == len(first_segments) + 1
 
     everything = history.unionByName(twins)
     labelled = label_events(everything, orders, AS_OF)
-    assert same_rows(clean_view(store.read(VERDICTS)), clean_rows(labelled))
-    assert same_rows(quarantine_view(store.read(VERDICTS)), rejected_rows(labelled, AS_OF))
+    assert same_rows(clean_view(store.read(DECISIONS)), clean_rows(labelled))
+    assert same_rows(quarantine_view(store.read(DECISIONS)), rejected_rows(labelled, AS_OF))
 
     clean_event_stream(spark, str(incoming / "*"), orders, store, checkpoint, AS_OF)
-    assert len(store.live_segments(VERDICTS)) == len(first_segments) + 1
+    assert len(store.live_segments(DECISIONS)) == len(first_segments) + 1
