@@ -49,6 +49,9 @@ MART_TABLES = (
 
 STEPS = ("cleaning", "dimensions", "bridge", "fact_orders", "fact_order_history", "watermarks")
 
+# Append segments of the sales fact kept before a refresh folds them into one version.
+MAX_FACT_SEGMENTS = 30
+
 
 class RunStopped(RuntimeError):
     """Raised when a run is asked to stop after a step."""
@@ -140,6 +143,7 @@ def refresh(
     order_mark = read_mark(marks, "cust_order") or WATERMARK_SEED
     load_fact_orders(store, src.order_line, src.cust_order, dim_book, dim_customer, dim_shipping,
                      calendar, order_mark)
+    store.compact("fact_orders", MAX_FACT_SEGMENTS, partition_by=["order_month"])
     done("fact_orders")
 
     staged = stage_lifecycle(clean, src.cust_order)

@@ -180,6 +180,17 @@ class TableStore:
         self.publish(table, self.stage(table, df, partition_by), "append", tag)
         return self.read(table)
 
+    def compact(self, table: str, max_segments: int, partition_by: list[str] | None = None) -> bool:
+        """Rewrite a table as one whole version once it has more than ``max_segments`` live segments.
+
+        The new version is written next to the segments it reads and replaces
+        them only when published, so readers never see a partial table.
+        """
+        if len(self.live_segments(table)) <= max_segments:
+            return False
+        self.write(table, self.read(table), partition_by)
+        return True
+
     def read_segment(self, table: str, version: int) -> DataFrame:
         path = self.version_path(table, version)
         reader = self.spark.read.option("basePath", path)

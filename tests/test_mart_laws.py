@@ -110,3 +110,15 @@ def test_approximations_stay_within_their_bounds(spark, small, built):
             target = q * len(values)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1.0, 0.01 * len(values))
+
+
+def test_compaction_keeps_rows_and_folds_segments(spark, small, built, tmp_path):
+    _, mart = built
+    store = TableStore(spark, str(tmp_path / "compact"))
+    fact = mart.fact_orders.withColumn("order_month", F.floor(F.col("date_sk") / 100).cast("int"))
+    for year in (2021, 2022, 2023):
+        store.append("fact_orders", fact.where(F.floor(F.col("date_sk") / 10000) == year), ["order_month"])
+    assert not store.compact("fact_orders", 3, ["order_month"])
+    assert store.compact("fact_orders", 2, ["order_month"])
+    assert len(store.live_segments("fact_orders")) == 1
+    assert same_rows(store.read("fact_orders"), fact.where(F.floor(F.col("date_sk") / 10000) <= 2023))
