@@ -75,24 +75,58 @@ def status_regressions(history: DataFrame) -> DataFrame:
 
     Events of an order are ordered by time (NULL first), then history id.
     Cancelled and Returned may follow anything. Copies of an event sit next
-    to each other, so only the first copy can regress: the ordered pass runs
-    over distinct events (copies combined map-side) and reports each
-    regressing event once.
+    to each other, so only the first copy can regress: the pass runs over
+    distinct events (copies combined map-side) and reports each regressing
+    event once.
+
+    The distinct events are range-partitioned on (order, time, id), so even
+    an order holding a large share of the log spans several tasks; ``lag``
+    runs inside each range, and the first row of a range takes the last row
+    of the previous non-empty range from a table with one row per range. The
+    ranges are checkpointed once so both reads agree on them.
     """
+    from martlet.operators.graph import ensure_checkpoint_dir
+
     events = history.where(F.col("order_id").isNotNull()).select(*HISTORY_COLUMNS).distinct()
-    w = Window.partitionBy("order_id").orderBy(F.col("status_date").asc_nulls_first(), "history_id")
-    seq = events.select(
-        "order_id", "status_id", "status_date",
+    ensure_checkpoint_dir(events)
+    order = [F.col("order_id"), F.col("status_date").asc_nulls_first(), F.col("history_id")]
+    ranged = events.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    w = Window.partitionBy("_range").orderBy(*order)
+    seq = ranged.select(
+        "_range", "order_id", "status_id", "status_date",
+        F.row_number().over(w).alias("_pos"),
+        F.lag("order_id").over(w).alias("_prev_order"),
         F.lag("status_id").over(w).alias("prev_status_id"),
         F.lag("status_date").over(w).alias("prev_status_date"),
-        F.lag(F.lit(1)).over(w).alias("_has_prev"),
     )
-    regressing = seq.where(
-        F.col("_has_prev").isNotNull()
+    position = F.struct("order_id", F.col("status_date").isNotNull(), "status_date", "history_id")
+    lasts = ranged.groupBy("_range").agg(
+        F.max_by(F.struct("order_id", "status_id", "status_date"), position).alias("_last")
+    )
+    before = Window.orderBy("_range")
+    carried = lasts.select(
+        "_range",
+        F.lag(F.col("_last.order_id")).over(before).alias("_carry_order"),
+        F.lag(F.col("_last.status_id")).over(before).alias("_carry_status"),
+        F.lag(F.col("_last.status_date")).over(before).alias("_carry_date"),
+    )
+    first_rows = F.col("_pos") == 1
+    # One row per range: the broadcast is bounded by the number of ranges.
+    joined = seq.join(F.broadcast(carried), "_range", "left")
+    prev_order = F.when(first_rows, F.col("_carry_order")).otherwise(F.col("_prev_order"))
+    prev_status = F.when(first_rows, F.col("_carry_status")).otherwise(F.col("prev_status_id"))
+    prev_date = F.when(first_rows, F.col("_carry_date")).otherwise(F.col("prev_status_date"))
+    linked = joined.select(
+        "order_id", "status_id", "status_date",
+        F.when(prev_order == F.col("order_id"), prev_status).alias("prev_status_id"),
+        F.when(prev_order == F.col("order_id"), prev_date).alias("prev_status_date"),
+        (prev_order == F.col("order_id")).alias("_has_prev"),
+    )
+    return linked.where(
+        F.coalesce(F.col("_has_prev"), F.lit(False))
         & (F.col("status_id") < F.col("prev_status_id"))
         & ~F.col("status_id").isin(*EXEMPT_FROM_REGRESSION)
-    )
-    return regressing.select("order_id", "status_id", "status_date", "prev_status_id", "prev_status_date")
+    ).drop("_has_prev")
 
 
 def skipped_statuses(history: DataFrame) -> DataFrame:

@@ -143,3 +143,31 @@ def test_many_copies_of_one_event_are_spread_in_chunks(spark, log, monkeypatch):
     fifteen = [r["reject_reason"] for r in labelled.where(F.col("history_id") == 15).collect()]
     assert sorted(fifteen) == sorted([cleaning.REASON_NULL] + [cleaning.REASON_DUPLICATE] * 3)
     assert labelled.count() == history.count()
+
+
+def test_regressions_across_ranges_of_one_hot_order(spark):
+    import random
+
+    rng = random.Random(3)
+    # Made up for the test: one order with many events and a few small ones.
+    rows, hid = [], 0
+    for order, n in ((1, 2000), (2, 5), (3, 7)):
+        for _ in range(n):
+            hid += 1
+            day = None if rng.random() < 0.01 else T(2024, 1, 1) + dt.timedelta(minutes=rng.randrange(5000))
+            rows.append((hid, order, rng.randrange(1, 7), day))
+    history = spark.createDataFrame(rows, SOURCE_SCHEMAS["order_history"])
+    expected = []
+    for order in (1, 2, 3):
+        seq = sorted((r for r in rows if r[1] == order),
+                     key=lambda r: (r[3] is not None, r[3] or T(1, 1, 1), r[0]))
+        for prev, cur in zip(seq, seq[1:]):
+            if cur[2] < prev[2] and cur[2] not in (5, 6):
+                expected.append((cur[1], cur[2], cur[3], prev[2], prev[3]))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = [tuple(r) for r in audit.status_regressions(history).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert sorted(got, key=str) == sorted(expected, key=str)
