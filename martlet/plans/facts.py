@@ -197,14 +197,6 @@ def rebuild_fact_orders(
     return written.select(*FACT_ORDERS_COLUMNS)
 
 
-def newest_order_mark(batch: DataFrame) -> DataFrame:
-    """The newest order date (at 00:00:00) among loaded lines, as a mark candidate."""
-    return batch.agg(F.max("date_sk").alias("_k")).select(
-        F.lit("cust_order").alias("table_name"),
-        key_to_date(F.col("_k")).cast("timestamp_ntz").alias("candidate"),
-    )
-
-
 # --------------------------------------------------------- lifecycle fact
 
 STAGE_COLUMNS = {
