@@ -3,12 +3,15 @@
 Order of work, each step writing its tables as new published versions:
 
 1. back up and clean the event log (quarantine + clean log);
-2. calendar, country, language, shipping method and author;
-3. book and customer, which look up language and country;
+2. calendar, country, language, shipping method and author, side by side;
+3. book and customer, which look up language and country, side by side;
 4. the book-author bridge, which looks up book and author;
-5. the sales fact, then the lifecycle fact;
+5. the sales fact and the lifecycle fact, side by side;
 6. the high-water marks, last.
 
+Steps within one line have no order among them and run as concurrent Spark
+jobs submitted from separate threads.
+
 Every step is idempotent against the mart as it stands: dimension loads
 compare with what is loaded, the sales fact appends only unseen lines and
 the lifecycle fact is an upsert. A run that stops anywhere can therefore be
@@ -20,6 +23,7 @@ published, so a stop never skips data.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +107,19 @@ class Mart:
         return self._frames["_calendar"]
 
 
+def together(*steps):
+    """Run independent steps as concurrent Spark jobs; return their results in order.
+
+    Steps that read the same inputs and write different tables have no order
+    among them, so the cluster can schedule their stages side by side. The
+    first failure is raised after every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def current_marks(store: TableStore) -> DataFrame:
     marks = store.read("etl_watermark")
     if marks is None:
@@ -127,13 +144,19 @@ def refresh(
     done("cleaning")
 
     start, end = span_for_orders(src.cust_order, as_of)
-    calendar = Calendar(store.write("dim_date", build_dim_date(spark, start, end)), start, end)
-    dim_country = write_country(store, src)
-    dim_language = write_language(store, src)
-    dim_shipping = write_shipping(store, src)
-    dim_author = write_author(store, src)
-    dim_book, _ = write_book(store, src, dim_language)
-    dim_customer = write_customer(store, src, dim_country, as_of)
+    first = together(
+        lambda: store.write("dim_date", build_dim_date(spark, start, end)),
+        lambda: write_country(store, src),
+        lambda: write_language(store, src),
+        lambda: write_shipping(store, src),
+        lambda: write_author(store, src),
+    )
+    dim_date, dim_country, dim_language, dim_shipping, dim_author = first
+    calendar = Calendar(dim_date, start, end)
+    (dim_book, _), dim_customer = together(
+        lambda: write_book(store, src, dim_language),
+        lambda: write_customer(store, src, dim_country, as_of),
+    )
     done("dimensions")
 
     write_bridge(store, src, dim_book, dim_author)
@@ -141,13 +164,20 @@ def refresh(
 
     marks = current_marks(store)
     order_mark = read_mark(marks, "cust_order") or WATERMARK_SEED
-    load_fact_orders(store, src.order_line, src.cust_order, dim_book, dim_customer, dim_shipping,
-                     calendar, order_mark)
-    store.compact("fact_orders", MAX_FACT_SEGMENTS, partition_by=["order_month"])
-    done("fact_orders")
 
-    staged = stage_lifecycle(clean, src.cust_order)
-    load_fact_order_history(store, staged, dim_customer, dim_shipping, calendar, as_of)
+    def sales() -> None:
+        load_fact_orders(store, src.order_line, src.cust_order, dim_book, dim_customer, dim_shipping,
+                         calendar, order_mark)
+        store.compact("fact_orders", MAX_FACT_SEGMENTS, partition_by=["order_month"])
+
+    def lifecycle() -> None:
+        staged = stage_lifecycle(clean, src.cust_order)
+        load_fact_order_history(store, staged, dim_customer, dim_shipping, calendar, as_of)
+
+    if stop_after == "fact_orders":
+        sales()
+        done("fact_orders")
+    together(sales, lifecycle)
     done("fact_order_history")
 
     store.write("etl_watermark", advance_marks(marks, mark_candidates(store, clean, order_mark)))
