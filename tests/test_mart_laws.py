@@ -122,3 +122,23 @@ def test_compaction_keeps_rows_and_folds_segments(spark, small, built, tmp_path)
     assert store.compact("fact_orders", 2, ["order_month"])
     assert len(store.live_segments("fact_orders")) == 1
     assert same_rows(store.read("fact_orders"), fact.where(F.floor(F.col("date_sk") / 10000) <= 2023))
+
+
+def test_concurrent_steps_return_in_order_and_surface_failures():
+    import time
+
+    finished = []
+
+    def slow():
+        time.sleep(0.2)
+        finished.append("slow")
+        return "a"
+
+    def broken():
+        raise RuntimeError("step failed")
+
+    assert mart_job.together(slow, lambda: "b") == ["a", "b"]
+    finished.clear()
+    with pytest.raises(RuntimeError, match="step failed"):
+        mart_job.together(broken, slow)
+    assert finished == ["slow"]
