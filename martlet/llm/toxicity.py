@@ -21,10 +21,12 @@ from martlet.llm.tables import read_table
 from martlet.llm.words import U64, Words, text_slices
 
 BITS = 18                # 2**18 hashed features
-STEMS = (4, 5, 6)        # word beginnings in bytes that are features besides whole words
-SAMPLE = 12_000          # labelled documents to learn from, at most this many on average
-STEPS = 250
-PENALTY = 2e-5
+STEMS = (4, 5)           # word beginnings in bytes that are features besides whole words
+SAMPLE = 8_000           # labelled documents to learn from, at most this many on average
+STEPS = 150
+RATE = 2.0               # below the inverse of the loss's largest curvature, as texts have length 1
+PENALTY = 3e-5
+REACHED = 0.4            # a grade counts as reached from this probability on
 
 
 def severity_grade(toxic: Column, quality: Column) -> Column:
@@ -58,29 +60,30 @@ class OrdinalModel:
         size, n = 1 << BITS, len(grades)
         self.levels = sorted(set(grades))
         y = np.searchsorted(self.levels, grades)
-        self.rarity = np.log((n + 1) / (np.bincount(features, minlength=size) + 1))
+        seen = np.bincount(features, minlength=size)
+        self.rarity = np.where(seen > 1, np.log((n + 1) / (seen + 1)) + 0.01, 0.0)  # a feature of one text tells nothing
         self.weights = np.zeros(size)
         tops = len(self.levels) - 1
-        above = np.array([(y > k).mean() for k in range(tops)])
-        self.thresholds = -np.log(above / (1 - above)) if tops > 0 else np.empty(0)
+        self.thresholds = np.arange(tops, dtype=float)
         if tops < 1:
             return
+        used = self.rarity[features] > 0
+        rows, features, counts = rows[used], features[used], counts[used]
         x = _values(rows, features, counts, n, self.rarity)
-        grown_w, grown_t = np.full(size, 1e-8), np.full(tops, 1e-8)
-        for _ in range(STEPS):  # AdaGrad over the whole sample
-            f = np.bincount(rows, self.weights[features] * x, minlength=n)
-            edges = np.concatenate([[-np.inf], self.thresholds, [np.inf]])
+        share = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y == 0).sum())  # toxic or not weigh the same
+        ahead_w, ahead_t = self.weights, self.thresholds
+        for step in range(STEPS):  # Nesterov's accelerated gradient over the whole sample
+            f = np.bincount(rows, ahead_w[features] * x, minlength=n)
+            edges = np.concatenate([[-np.inf], ahead_t, [np.inf]])
             low, high = _sigmoid(f - edges[y]), _sigmoid(f - edges[y + 1])
             chance = np.maximum(low - high, 1e-9)
-            to_f = -(1 - low - high) / n
-            g = np.bincount(features, x * to_f[rows], minlength=size) + PENALTY * self.weights
-            slope_low, slope_high = low * (1 - low) / chance / n, high * (1 - high) / chance / n
-            t = np.array([slope_low[y == k + 1].sum() - slope_high[y == k].sum() for k in range(tops)])
-            grown_w += g * g
-            grown_t += t * t
-            self.weights -= 0.5 * g / np.sqrt(grown_w)
-            self.thresholds = np.maximum.accumulate(
-                self.thresholds - 0.1 * t / np.sqrt(grown_t) + 1e-6 * np.arange(tops))
+            to_w = PENALTY * ahead_w - np.bincount(features, x * ((1 - low - high) * share)[rows], minlength=size)
+            slope_low, slope_high = low * (1 - low) / chance * share, high * (1 - high) / chance * share
+            to_t = np.array([slope_low[y == k + 1].sum() - slope_high[y == k].sum() for k in range(tops)])
+            w, t = ahead_w - RATE * to_w, np.maximum.accumulate(ahead_t - RATE * to_t + 1e-6 * np.arange(tops))
+            ahead_w = w + step / (step + 3) * (w - self.weights)
+            ahead_t = np.maximum.accumulate(t + step / (step + 3) * (t - self.thresholds))
+            self.weights, self.thresholds = w, t
 
     def at_least(self, texts: pa.Array) -> np.ndarray:
         """P(grade >= k) for each text and each grade above the lowest; 0 for texts without a word."""
@@ -123,8 +126,8 @@ def learn_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """(doc_id, severity, grade, toxic) of (doc_id, text) rows.
 
-    severity: the expected grade; grade: the highest grade that is more likely
-    reached than not; toxic: whether that is above 0. Null texts, texts without
+    severity: the expected grade; grade: the highest grade reached with
+    a probability of REACHED or more; toxic: whether that is above 0. Null texts, texts without
     a word, and all texts if only one grade is known, get severity 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 2**18 weights and rarities: 4 MB at any size
@@ -133,7 +136,7 @@ def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 levels, reached = np.array(shared.value.levels or [0]), shared.value.at_least(part.column("text"))
-                grade = levels[(reached >= 0.5).sum(1)]
+                grade = levels[(reached >= REACHED).sum(1)]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(reached @ np.diff(levels).astype(float)),
                     pa.array(grade.astype(np.int32)), pa.array(grade > 0)],
