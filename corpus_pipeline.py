@@ -1,7 +1,7 @@
 """Prepare the documents of a corpus for language-model training.
 
 Each stage takes the documents its predecessor kept and returns those that
-stay, with the columns of the documents table. Stages are written as Parquet
+stay, with the columns of the documents table; the last one packs them. Stages are written as Parquet
 to the session's shared checkpoint folder and read back, so a lost executor
 costs at most the running stage.
 """
@@ -10,28 +10,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.llm import exact_dedup, mixing
+from martlet.llm import exact_dedup, jaccard_join, language, mixing, packing
 from martlet.llm.tables import read_table, saved
 
 
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents written in a language that the corpus has labels for; texts without letters go."""
+    found = language.identify(docs, language.learn_languages(language.training_rows(docs)), keep=True)
+    return found.where(found["_lang_pred"] != language.UNKNOWN).select(*docs.columns)
+
+
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each distinct text."""
     return exact_dedup.drop_copies(docs)
 
 
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    dropped = jaccard_join.find_similar(docs).where("not kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def sample_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics meet their target shares."""
     return mixing.sample_to_targets(docs).where("_sampled").select(*docs.columns)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the documents' tokens into training sequences."""
+    return packing.build_sequences(packing.pack_documents(docs, packing.default_tokenizer()))
+
+
 STAGES = [
+    ("language_id", keep_languages),
     ("exact_dedup", keep_first_copies),
+    ("near_dedup", keep_one_of_similar),
     ("mix_sources", sample_sources),
+    ("pack", pack_sequences),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents of ``sf_dir`` after all stages."""
+    """The training sequences made of the documents of ``sf_dir`` by all stages."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlet.llm.linear import fit_margin
 from martlet.llm.tables import in_fold, read_table
@@ -123,8 +124,8 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     return LanguageModel([r["lang"] for r in rows], x)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) of (doc_id, text) rows.
+def identify(docs: DataFrame, model: LanguageModel, keep: bool = False) -> DataFrame:
+    """(doc_id, lang_pred, score) of rows with doc_id and text, or with ``keep`` all their columns and ``_lang_pred``, ``_score``.
 
     A text without a letter, a null text, or any text while the model knows
     no language gets ``und`` with score 0.
@@ -132,15 +133,18 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                readable = part.column("readable").to_numpy(zero_copy_only=False) & bool(model.members)
+                readable = part.column("_readable").to_numpy(zero_copy_only=False) & bool(model.members)
                 lang, score = (model.predict(part.column("text")) if model.members
                                else (np.full(part.num_rows, UNKNOWN, object), np.zeros(part.num_rows)))
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.array(np.where(readable, lang, UNKNOWN), pa.string()),
-                    pa.array(np.where(readable, score, 0.0))], names=["doc_id", "lang_pred", "score"])
-
-    rows = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+                    *(part.column(c) for c in columns), pa.array(np.where(readable, lang, UNKNOWN), pa.string()),
+                    pa.array(np.where(readable, score, 0.0))], names=[*columns, *made.names])
+
+    columns = docs.columns if keep else ["doc_id"]
+    mark = "_" if keep else ""
+    made = T.StructType([T.StructField(f"{mark}lang_pred", T.StringType()), T.StructField(f"{mark}score", T.DoubleType())])
+    rows = docs.select(*dict.fromkeys(["doc_id", "text", *columns]), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_readable"))
+    return rows.mapInArrow(predict, T.StructType([*docs.select(*columns).schema, *made]))
 
 
 def training_rows(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from martlet.llm.words import U64, Words, text_slices
 
 BITS = 18                # 2**18 hashed features
 STEMS = (4, 5)           # word beginnings in bytes that are features besides whole words
-SAMPLE = 8_000           # labelled documents to learn from, at most this many on average
+SAMPLE = 5_000           # labelled documents to learn from, at most this many on average
 STEPS = 150
 RATE = 2.0               # below the inverse of the loss's largest curvature, as texts have length 1
 PENALTY = 3e-5
