@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.tables import saved
 
 
+def _to_roots(parents: DataFrame) -> DataFrame:
+    """(node, parent) with every parent replaced by the end of its chain; chains halve in each round."""
+    while True:
+        onward = parents.select(F.col("node").alias("parent"), F.col("parent").alias("next"))
+        stepped = saved(parents.join(onward, "parent", "left").select(
+            "node", F.coalesce("next", "parent").alias("parent"), F.col("next").isNotNull().alias("moved")))
+        parents = stepped.select("node", "parent")
+        if stepped.where("moved").isEmpty():
+            return parents
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node reachable from it.
 
-    Each round gives every node the smallest label among its neighbours and
-    then the label of that label, so long chains shrink quickly. Sums over
-    neighbours are combined before they are exchanged, so a node may have any
-    number of links. Every round is written to shared storage.
+    Each round hangs every node on its smallest neighbour and replaces nodes
+    by the roots of the trees that this makes, so the links shrink until none
+    is left. Minima are combined before they are exchanged, so a node may have
+    any number of links. Every round is written to shared storage.
     """
-    both = saved(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
-                   .select("node", F.least("node", "label").alias("label")))
-    while True:
-        nearest = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
-            F.min("label").alias("near"))
-        lower = labels.join(nearest, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        onward = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        stepped = saved(lower.join(onward, "label").select("node", "old", F.least("label", "next").alias("label")))
-        labels = stepped.select("node", "label")
-        if stepped.where("label < old").isEmpty():
-            return labels.withColumnRenamed("label", "component")
+    apart = lambda a, b: (F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    left, hung = saved(links.where("a != b").select(*apart("a", "b")).distinct()), []
+    while not left.isEmpty():
+        trees = _to_roots(left.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
+        hung.append(trees)
+        ends = (left.join(trees.select(F.col("node").alias("a"), F.col("parent").alias("x")), "a")
+                .join(trees.select(F.col("node").alias("b"), F.col("parent").alias("y")), "b", "left")
+                .select("x", F.coalesce("y", "b").alias("y")))
+        left = saved(ends.where("x != y").select(*apart("x", "y")).distinct())
+    if not hung:
+        return links.sparkSession.createDataFrame([], "node long, component long")
+    roots = _to_roots(reduce(DataFrame.unionByName, hung))
+    return roots.unionByName(roots.select(F.col("parent").alias("node"), "parent").distinct()).withColumnRenamed(
+        "parent", "component")
