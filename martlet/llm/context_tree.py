@@ -25,7 +25,7 @@ from martlet.llm.tables import in_fold, read_table, saved
 from martlet.llm.words import U64, Words, text_slices
 
 DEPTH = 5                   # bytes of the longest context
-BLOCK_BYTES = 32 << 20      # text of one block
+BLOCK_BYTES = 16 << 20      # text of one block
 MARK = 0xFF                 # before and after a text; never part of UTF-8
 GRAM, WORD = 0, 1           # kinds of counted items
 END_WORD = 0                # counted once for each text
