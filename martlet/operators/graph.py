@@ -35,7 +35,6 @@ def connected_components(
     memberships: DataFrame,
     node: str = "node",
     group: str = "group",
-    max_rounds: int = 200,
 ) -> DataFrame:
     """(node, component) where component is the smallest node id linked to it.
 
@@ -47,7 +46,7 @@ def connected_components(
     links = links.join(shared, "group", "left_semi").checkpoint()
     labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).checkpoint()
 
-    for _ in range(max_rounds):
+    while True:
         group_min = links.join(labels, "node").groupBy("group").agg(F.min("label").alias("_glabel"))
         proposed = links.join(group_min, "group").groupBy("node").agg(F.min("_glabel").alias("_cand"))
         stepped = labels.join(proposed, "node", "left").select(
@@ -63,4 +62,3 @@ def connected_components(
         labels = jumped
         if changed == 0:
             return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -53,9 +53,3 @@ def dedupe_keep_first(
         ranked.where(F.col("_rank") == 1).drop("_rank"),
         ranked.where(F.col("_rank") > 1).drop("_rank"),
     )
-
-
-def percent_of_total(count: Column, total: Column, scale: int = 2, precision: int = 5) -> Column:
-    """100 * count / total as a decimal, rounded half away from zero."""
-    exact = F.try_divide(count.cast("decimal(38,0)") * F.lit(100), total.cast("decimal(38,0)"))
-    return F.round(exact, scale).cast(f"decimal({precision},{scale})")

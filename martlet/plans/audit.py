@@ -19,7 +19,8 @@ from martlet.functions.dates import day_diff, midnight, ts_literal
 from martlet.functions.status import (
     DELIVERED, IN_PROGRESS, PENDING, RECEIVED, is_known_status, status_label,
 )
-from martlet.operators.quality import duplicate_groups, null_profile, percent_of_total
+from martlet.operators.cubes import share_percent
+from martlet.operators.quality import duplicate_groups, null_profile
 from martlet.plans.common import DEFAULT_AS_OF
 from martlet.sources.reader import Sources
 
@@ -167,7 +168,7 @@ def status_distribution(history: DataFrame) -> DataFrame:
     return counts.select(
         status_label(F.col("status_id")).alias("status_value"),
         "total_records",
-        percent_of_total(F.col("total_records"), total).alias("percentage"),
+        share_percent(F.col("total_records"), total).alias("percentage"),
     ).orderBy(F.col("total_records").desc(), "status_value")
 
 

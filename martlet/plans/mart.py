@@ -166,8 +166,9 @@ def refresh(
     order_mark = read_mark(marks, "cust_order") or WATERMARK_SEED
 
     def sales() -> None:
+        # From the seed on: orders that arrive late, for any earlier day, load with the next run.
         load_fact_orders(store, src.order_line, src.cust_order, dim_book, dim_customer, dim_shipping,
-                         calendar, order_mark)
+                         calendar, WATERMARK_SEED)
         store.compact("fact_orders", MAX_FACT_SEGMENTS, partition_by=["order_month"])
 
     def lifecycle() -> None:

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SEGMENT = re.compile(r"v(\d{6})\.(?:(append)\.)?(?:t([\w-]+)\.)?published$")
+_SEGMENT = re.compile(r"v(\d{6,})\.(?:(append)\.)?(?:t([\w-]+)\.)?published$")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -128,7 +128,7 @@ class TableStore:
     def _next_version(self, table: str) -> int:
         highest = 0
         for name in self._listing(table):
-            match = re.match(r"v(\d{6})", name)
+            match = re.match(r"v(\d{6,})", name)
             if match:
                 highest = max(highest, int(match.group(1)))
         return highest + 1

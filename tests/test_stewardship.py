@@ -24,7 +24,10 @@ def test_casting_to_declared_lengths_fails_on_overflow(spark, small):
 
 def test_landing_fails_before_writing_on_a_schema_mismatch(spark, small, tmp_path):
     exports = tmp_path / "exports"
-    shutil.copytree(small, exports, ignore=shutil.ignore_patterns("book_author.parquet"))
+    exports.mkdir()
+    for table in Path(small).glob("*.parquet"):
+        if table.name != "book_author.parquet":
+            shutil.copyfile(table, exports / table.name)
     bad = spark.read.parquet(f"{small}/book_author.parquet").withColumn("book_id", F.col("book_id").cast("string"))
     bad.write.parquet(str(exports / "book_author.parquet"))
     shared = Path(spark.conf.get("spark.checkpoint.dir")) / "martlet"
