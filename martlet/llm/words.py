@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
-SLICE_BYTES = 4 << 20  # text handled at once; about 60 times as many bytes of arrays
+SLICE_BYTES = 1 << 20  # text handled at once; about 60 times as many bytes of arrays
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
