@@ -66,17 +66,18 @@ class LanguageModel:
     def __init__(self, langs: list[str], x: np.ndarray, families: dict[str, str] = FAMILIES):
         labels = np.array(langs)
         groups = np.array([families.get(lang, lang) for lang in langs])
-        scale = 1 / np.sqrt(x.mean(0) + 1e-5) if len(x) else np.ones(BUCKETS)
+        scale = 1 / np.sqrt(x.mean(0) + np.float32(1e-5)) if len(x) else np.ones(BUCKETS, np.float32)
         self.members = {g: sorted(set(labels[groups == g])) for g in sorted(set(groups))}
         self.weights, self.biases, self.pairs = [], [], {}
-        self._fit(sorted(self.members), groups, x * scale, scale)
+        x = x * scale
+        self._fit(sorted(self.members), groups, x, scale)
         for names in self.members.values():
-            self._fit(names, labels, x * scale, scale)
+            self._fit(names, labels, x, scale)
 
     def _fit(self, names: list[str], labels: np.ndarray, x: np.ndarray, scale: np.ndarray) -> None:
         for a, b in combinations(names, 2):
             used = (labels == a) | (labels == b)
-            w, bias = fit_margin(x[used].astype(np.float32), labels[used] == a)
+            w, bias = fit_margin(x[used], labels[used] == a)
             self.pairs[a, b] = len(self.weights)
             self.weights.append((w * scale).astype(np.float32))
             self.biases.append(bias)
@@ -116,12 +117,16 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     share = sample / max(1, len(counts))
     rate = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, share / n))) if counts else F.lit(None)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("learn")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rows = []
+    langs, x = [], np.empty((0, BUCKETS), np.float32)
     if counts:
         drawn = labelled.where("lang is not null").where(draw < F.element_at(rate, F.col("lang")))
-        rows = drawn.select("lang", "text").mapInArrow(_frequencies, "lang string, x binary").collect()
-    x = np.frombuffer(b"".join(r["x"] for r in rows), np.float32).reshape(-1, BUCKETS)
-    return LanguageModel([r["lang"] for r in rows], x)
+        found = drawn.select("lang", "text").mapInArrow(_frequencies, "lang string, x binary").toArrow()
+        langs = found.column("lang").to_pylist()
+        x = np.empty((len(langs), BUCKETS), np.float32)
+        for i, row in enumerate(found.column("x")):
+            x[i] = np.frombuffer(row.as_buffer(), np.float32)
+        del found
+    return LanguageModel(langs, x)
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: bool = False) -> DataFrame:

@@ -9,17 +9,19 @@ def fit_margin(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-3, steps
     """Weights and bias of a linear support vector machine (squared hinge loss), both classes weighing the same."""
     sign = np.where(positive, 1.0, -1.0).astype(np.float32)
     weight = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
-    full = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    v = np.ones(full.shape[1], np.float32)
+    v, c = np.ones(x.shape[1], np.float32), np.float32(1)  # the bias counts as the weight of a constant feature
     for _ in range(20):  # power iteration: the largest curvature bounds the step
-        v = full.T @ (weight * (full @ v))
-        top = float(np.linalg.norm(v))
-        v /= max(top, 1e-12)
+        out = weight * (x @ v + c)
+        v, c = out @ x, out.sum()
+        top = float(np.hypot(np.linalg.norm(v), c))
+        v, c = v / max(top, 1e-12), c / max(top, 1e-12)
     rate = 1.0 / (2 * top + penalty)
-    w = ahead = np.zeros(full.shape[1], np.float32)
+    w = ahead = np.zeros(x.shape[1], np.float32)
+    b = b_ahead = 0.0
     for i in range(steps):  # Nesterov's accelerated gradient
-        gap = np.maximum(0, 1 - sign * (full @ ahead))
-        new = ahead - rate * (penalty * ahead - 2 * full.T @ (weight * sign * gap))
-        ahead = new + i / (i + 3) * (new - w)
-        w = new
-    return w[:-1], float(w[-1])
+        push = 2 * weight * sign * np.maximum(0, 1 - sign * (x @ ahead + np.float32(b_ahead)))
+        new = ahead - rate * (penalty * ahead - push @ x)
+        b_new = b_ahead - rate * (penalty * b_ahead - float(push.sum()))
+        ahead, b_ahead = new + i / (i + 3) * (new - w), b_new + i / (i + 3) * (b_new - b)
+        w, b = new, b_new
+    return w, b
