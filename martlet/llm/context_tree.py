@@ -83,9 +83,17 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - below
 
 
+_SMALL = np.arange(1 << 12)  # most counts are small, so their logarithms are looked up
+_AT_HALF, _AT_ONE = _log_gamma(_SMALL + 0.5), _log_gamma(_SMALL + 1.0)
+
+
 def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives to these many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1.0)
+    def at(counts: np.ndarray, known: np.ndarray, more: float) -> np.ndarray:
+        value, large = known[np.minimum(counts, len(known) - 1)], counts >= len(known)
+        value[large] = _log_gamma(counts[large] + more)
+        return value
+    return at(zeros, _AT_HALF, 0.5) + at(ones, _AT_HALF, 0.5) - np.log(np.pi) - at(zeros + ones, _AT_ONE, 1.0)
 
 
 def _decisions(byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,18 +103,35 @@ def _decisions(byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Level:
-    """Counts of one context depth: for each context and decision."""
+    """Counts of one context depth: for each context and decision.
+
+    Once the sequences are sorted by context and last byte, those that reach a
+    decision stand next to each other, so one sort serves all eight steps.
+    """
 
     def __init__(self, context: np.ndarray, byte: np.ndarray, n: np.ndarray):
-        node, bit = _decisions(byte)
-        keys = context[:, None] << 8 | node
-        self.keys, which = np.unique(keys, return_inverse=True)
-        self.which = which.reshape(keys.shape)
-        total = np.bincount(which.ravel(), np.repeat(n, 8), len(self.keys))
-        self.ones = np.bincount(which.ravel(), np.repeat(n, 8) * bit.ravel(), len(self.keys))
-        self.zeros = total - self.ones
+        key = context << 8 | byte
+        order = np.argsort(key)
+        key, n = key[order], n[order]
+        self.which = np.empty((len(key), 8), np.int32)  # the decision that each sequence meets at each step
+        first, keys, total, ones, size = [], [], [], [], 0
+        for step in range(8):
+            starts = np.flatnonzero(np.diff(key >> 8 - step, prepend=-1))
+            self.which[order, step] = np.repeat(np.arange(size, size + len(starts), dtype=np.int32),
+                                                np.diff(starts, append=len(key)))
+            first.append(order[starts] * 8 + step)
+            keys.append(key[starts] >> 8 << 8 | 1 << step | (key[starts] & 255) >> 8 - step)
+            total.append(np.add.reduceat(n, starts))
+            ones.append(np.add.reduceat(n * (key >> 7 - step & 1), starts))
+            size += len(starts)
+        self.first, self.keys, self.ones = (np.concatenate(part) for part in (first, keys, ones))
+        self.zeros = np.concatenate(total) - self.ones
         self.estimate = self.mixed = _estimate(self.zeros, self.ones)
 
+    def below(self, longer: _Level) -> np.ndarray:
+        """For each decision, the sum of what the same decision has in the contexts one byte longer."""
+        return np.bincount(self.which.ravel()[longer.first], longer.mixed, len(self.keys))
+
     def mix(self, below: np.ndarray) -> None:
         """Mix the own estimate with the product of the longer contexts' probabilities, half and half."""
         self.mixed = np.logaddexp(self.estimate, below) - np.log(2)
@@ -122,9 +147,7 @@ def _subtree(code: np.ndarray, n: np.ndarray) -> list[_Level]:
     """The levels of contexts of 2 to DEPTH bytes, shortest first; mixed from the longest up."""
     levels = [_Level(code >> 8 & (1 << 8 * depth) - 1, code & 255, n) for depth in range(2, DEPTH + 1)]
     for depth in range(DEPTH - 1, 1, -1):
-        level, longer = levels[depth - 2], levels[depth - 1]
-        parent = (longer.keys >> 8 & (1 << 8 * depth) - 1) << 8 | longer.keys & 255
-        level.mix(np.bincount(np.searchsorted(level.keys, parent), longer.mixed, len(level.keys)))
+        levels[depth - 2].mix(levels[depth - 2].below(levels[depth - 1]))
     return levels
 
 
@@ -145,8 +168,7 @@ class _Top:
             sums[key] = mixed
         self.one_byte.mix(sums[self.one_byte.keys])
         self.root = _Level(np.zeros_like(code), code & 255, n)
-        self.root.mix(np.bincount(np.searchsorted(self.root.keys, self.one_byte.keys & 255), self.one_byte.mixed,
-                                  len(self.root.keys)))
+        self.root.mix(self.root.below(self.one_byte))
         self.table = np.full((2, 2, 1 << 16), 0.5)  # own share and probability of a one, by depth
         for level, row in ((self.root, self.table[0]), (self.one_byte, self.table[1])):
             row[:, level.keys] = level.own_share(), level.one()
@@ -154,7 +176,7 @@ class _Top:
 
 def _predict(top: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     def predict(grams: pa.Table) -> pa.Table:
-        """(code, value): log10 probability of each sequence's last byte after the others."""
+        """(code, n, value): log10 probability of each sequence's last byte after the others."""
         code = grams.column("code").to_numpy()
         levels = _subtree(code, grams.column("n").to_numpy())
         one = levels[-1].one()[levels[-1].which]
@@ -164,7 +186,7 @@ def _predict(top: np.ndarray) -> Callable[[pa.Table], pa.Table]:
         node, bit = _decisions(code & 255)
         for keys, (share, own) in (((code >> 8 & 255)[:, None] << 8 | node, top[1]), (node, top[0])):
             one = share[keys] * own[keys] + (1 - share[keys]) * one
-        return pa.table({"code": code, "value": np.log10(np.where(bit == 1, one, 1 - one)).sum(1)})
+        return pa.table({"code": code, "n": grams.column("n"), "value": np.log10(np.where(bit == 1, one, 1 - one)).sum(1)})
     return predict
 
 
@@ -213,11 +235,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     pairs = grams.groupBy(F.expr("code & 65535")).agg(F.sum("n"))
     if not counts.isEmpty():
         top = _Top(pairs.collect(), below.collect()).table
-        coded = grams.groupBy("near").applyInArrow(_predict(top), "code long, value double").withColumn("kind", F.lit(GRAM))
+        coded = grams.groupBy("near").applyInArrow(_predict(top), "code long, n long, value double")
     else:
-        coded = grams.select("code", F.lit(0.0).alias("value"), F.lit(GRAM).alias("kind"))
+        coded = grams.select("code", "n", F.lit(0.0).alias("value"))
     chance = F.log10((F.col("n") + 0.5) / F.lit(max(tokens, 0) + 0.5 * (distinct + 1)))
-    values = saved(coded.join(counts.where(f"kind = {GRAM}").select("code", "n"), "code").select("kind", "code", "n", "value")
+    values = saved(coded.select(F.lit(GRAM).alias("kind"), "code", "n", "value")
                    .unionByName(counts.where(f"kind = {WORD}").withColumn("value", chance)))
     needed = listed.drop("n").join(values, ["kind", "code"])
     scored = rows.groupBy("block").cogroup(
