@@ -51,29 +51,29 @@ def _coded(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return code[np.arange(len(text)) - begun[text] + at[:-1][text]], text
 
 
-def _merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, which = np.unique(np.concatenate(codes), return_inverse=True)
-    return found, np.bincount(which, np.concatenate(counts), len(found)).astype(np.int64)
-
-
 def _list_items(block: pa.Table) -> pa.Table:
     """(block, kind, code, n): the items of a block and how often its training texts have them."""
-    items = {GRAM: ([], []), WORD: ([np.array([END_WORD])], [np.array([block.column("train").to_numpy().sum()])])}
+    grams, terms = [np.empty(0, np.int64)], [np.array([END_WORD])]
+    weights = [np.array([block.column("train").to_numpy().sum()])]
     for batch in block.to_batches():
         for part in text_slices(batch, "text"):
-            train = part.column("train").to_numpy(zero_copy_only=False)
+            train = part.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
             words = Words(part.column("text"), lower=True)
             code, text = _coded(words)
-            for kind, codes, owner in ((GRAM, code, text), (WORD, words.hashes().view(np.int64), words.text)):
-                found, n = _merged([codes], [train[owner].astype(np.int64)])
-                items[kind][0].append(found)
-                items[kind][1].append(n)
-    tables = []
-    for kind, (codes, counts) in items.items():
-        found, n = _merged(codes, counts)
-        tables.append(pa.table({"block": np.full(len(found), block.column("block")[0].as_py(), np.int64),
-                                "kind": np.full(len(found), kind, np.int32), "code": found, "n": n}))
-    return pa.concat_tables(tables)
+            grams.append(code << 1 | train[text])  # a plain sort then brings equal sequences together
+            terms.append(words.hashes().view(np.int64))
+            weights.append(train[words.text])
+    marked = np.concatenate(grams)
+    del grams
+    marked.sort()
+    starts = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
+    found, which = np.unique(np.concatenate(terms), return_inverse=True)
+    counted = {GRAM: (marked[starts] >> 1, np.add.reduceat(marked & 1, starts)),
+               WORD: (found, np.bincount(which, np.concatenate(weights), len(found)).astype(np.int64))}
+    number = block.column("block")[0].as_py()
+    return pa.concat_tables(
+        pa.table({"block": np.full(len(code), number, np.int64), "kind": np.full(len(code), kind, np.int32),
+                  "code": code, "n": n}) for kind, (code, n) in counted.items())
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -198,12 +198,14 @@ def _score(docs: pa.Table, items: pa.Table) -> pa.Table:
     grams, terms = code[:words_at], code[words_at:]
     end = words_at + np.searchsorted(terms, END_WORD)
     out = []
-    for batch in docs.to_batches():
+    for batch in docs.to_batches(max_chunksize=1 << 16):  # so that 16 bits hold the index of a text
         for part in text_slices(batch, "text"):
             words = Words(part.column("text"), lower=True)
             rows = part.num_rows
             sequence, text = _coded(words)
-            score = np.bincount(text, value[np.searchsorted(grams, sequence)], rows)
+            met = np.sort(sequence.view(U64) << U64(16) | text.view(U64))  # sorted keys are found much faster
+            text = (met & U64(0xFFFF)).astype(np.int64)
+            score = np.bincount(text, value[np.searchsorted(grams, (met >> U64(16)).view(np.int64))], rows)
             term = words_at + np.searchsorted(terms, words.hashes().view(np.int64))
             out.append(pa.table({
                 "doc_id": part.column("doc_id"), "n_tokens": np.diff(words.first).astype(np.int64) + 1,
