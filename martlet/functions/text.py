@@ -10,7 +10,7 @@ _EDGE_BLANKS = r"(?U)^\s+|\s+$"
 _ALL_BLANKS = r"(?U)^\s*$"
 _ANY_BLANK_OR_HYPHEN = r"(?U)[\s\-]"
 _LATIN_LETTER = r"\p{IsLatin}"
-_OTHER_SCRIPT_LETTER = r"[\p{L}&&[^\p{IsLatin}]]"
+_OTHER_SCRIPT_LETTER = r"[\p{L}&&[^\p{IsLatin}\p{IsCommon}\p{IsInherited}]]"
 
 
 def null_default(value: Column, default: str) -> Column:
@@ -51,7 +51,8 @@ def text_defect(value: Column) -> Column:
     'corrupt' marks a run of '??' left where characters were lost, 'empty' a
     value that is empty or only blanks, and 'mixed_script' a value with Latin
     letters next to letters of another script such as Cyrillic. Accented Latin
-    letters are Latin.
+    letters are Latin, and letters that all scripts share, such as the okina or
+    the micro sign, belong to none.
     """
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))

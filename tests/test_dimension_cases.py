@@ -178,6 +178,12 @@ def test_composite_members_stay_apart(spark):
     assert sorted((r["country_sk"], r["city"]) for r in cities) == [(1, "Paris"), (2, "Paris")]
 
 
+def test_letters_of_all_scripts_are_not_mixed_script(spark):
+    # Made up for the test: the last name hides a Cyrillic letter.
+    df = spark.createDataFrame([("Hawai\u02bbi",), ("5 \u00b5m",), ("M\u043eskva",)], "v string")
+    assert [r["d"] for r in df.select(text_defect(F.col("v")).alias("d")).collect()] == [None, None, "mixed_script"]
+
+
 def test_text_defects(spark):
     # Made up for the test: deliberately damaged names.
     values = ["??", "", "  ", "Alexей", "Émile", None, "Plain"]
