@@ -304,12 +304,12 @@ def lifecycle_rows(
     return rows, rejects
 
 
-def upsert_lifecycle(existing: DataFrame | None, rows: DataFrame) -> DataFrame:
+def upsert_lifecycle(existing: DataFrame | None, rows: DataFrame, keep_history_id: bool = True) -> DataFrame:
     """Insert new orders and overwrite the changing columns of loaded ones.
 
-    Loaded orders keep ``history_sk`` and ``history_id``; new orders are
-    numbered after the highest key by ``order_id``; orders absent from
-    ``rows`` stay as they were.
+    Loaded orders keep ``history_sk`` and, unless ``keep_history_id`` is off,
+    ``history_id``; new orders are numbered after the highest key by
+    ``order_id``; orders absent from ``rows`` stay as they were.
     """
     if existing is None:
         return assign_surrogate_keys(rows, ["order_id"], "history_sk").select(*FACT_ORDER_HISTORY_COLUMNS)
@@ -318,7 +318,7 @@ def upsert_lifecycle(existing: DataFrame | None, rows: DataFrame) -> DataFrame:
     joined = rows.join(old_keys, "order_id", "left")
     kept = joined.where(F.col("_old_sk").isNotNull()).select(*[
         F.col("_old_sk").alias(c) if c == "history_sk"
-        else F.col("_old_history_id").alias(c) if c == "history_id"
+        else F.col("_old_history_id").alias(c) if c == "history_id" and keep_history_id
         else F.col(c)
         for c in FACT_ORDER_HISTORY_COLUMNS
     ])

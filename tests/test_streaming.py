@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from martlet.plans.cleaning import clean_rows, label_events, rejected_rows
+from martlet.plans.facts import upsert_lifecycle
 from martlet.sources.reader import Sources
+from martlet.sources.schemas import FACT_ORDER_HISTORY_COLUMNS
 from martlet.sources.store import TableStore
 from martlet.streaming.events import DECISIONS, clean_event_stream, clean_view, quarantine_view
 
@@ -41,3 +43,14 @@ def test_stream_with_restart_matches_batch_cleaning(spark, small, tmp_path):
 
     clean_event_stream(spark, str(incoming / "*"), orders, store, checkpoint, AS_OF)
     assert len(store.live_segments(DECISIONS)) == len(first_segments) + 1
+
+
+def test_a_later_first_event_changes_the_history_id_only_in_the_stream(spark):
+    def fact(history_id, history_sk=None):
+        values = {"order_id": 7, "history_id": history_id, "history_sk": history_sk}
+        return spark.createDataFrame([tuple(values.get(c) for c in FACT_ORDER_HISTORY_COLUMNS)],
+                                     ", ".join(f"{c} long" for c in FACT_ORDER_HISTORY_COLUMNS))
+    loaded, restaged = fact(10, history_sk=1), fact(12).drop("history_sk")
+    for keep, history_id in ((True, 10), (False, 12)):
+        rows = upsert_lifecycle(loaded, restaged, keep_history_id=keep).collect()
+        assert [(r["history_sk"], r["history_id"]) for r in rows] == [(1, history_id)]
