@@ -37,43 +37,53 @@ def _coded(words: Words) -> tuple[np.ndarray, np.ndarray]:
     begun = np.concatenate([[0], np.cumsum(size)])
     body = np.maximum(begun[words.first[1:]] - begun[words.first[:-1]], 1)
     at = np.concatenate([[0], np.cumsum(body + DEPTH)])
-    out = np.full(at[-1], 0x20, np.uint8)
-    place = begun[:-1] - begun[words.first[:-1]][words.text] + at[:-1][words.text] + DEPTH
-    letters = np.arange((size - 1).sum()) - np.repeat(begun[:-1] - np.arange(len(size)), size - 1)
-    out[letters + np.repeat(place, size - 1)] = words.data[letters + np.repeat(words.starts, size - 1)]
-    out[at[1:] - 1] = MARK
-    out[(at[:-1, None] + np.arange(DEPTH)).ravel()] = MARK
-    code = np.zeros(max(0, len(out) - DEPTH), np.int64)
-    for k in range(DEPTH + 1):
-        code = code << 8 | out[k:k + len(code)]
-    text = np.repeat(np.arange(len(body)), body)
-    begun = np.cumsum(body) - body
-    return code[np.arange(len(text)) - begun[text] + at[:-1][text]], text
+    behind = begun[1:] - begun[words.first[:-1]][words.text] + at[:-1][words.text] + DEPTH - 1
+    marks = np.append((at[:-1, None] + np.arange(DEPTH)).ravel(), at[1:] - 1)
+    out, letter = np.full(at[-1] + 8, 0x20, np.uint8), np.ones(at[-1] + 8, bool)
+    letter[behind] = letter[marks] = letter[at[-1]:] = False
+    out[letter] = words.letters()
+    out[marks] = MARK
+    code = np.ndarray(at[-1], ">u8", out, strides=(1,)).astype(U64) >> U64(8 * (7 - DEPTH))
+    whole = np.ones(at[-1], bool)  # the last places of a text reach into the next one
+    whole[(at[1:, None] - 1 - np.arange(DEPTH)).ravel()] = False
+    return code[whole].view(np.int64), np.repeat(np.arange(len(body)), body)
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
+def _summed(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in order, each with the sum of its ``n``."""
+    order = np.argsort(code)
+    code = code[order]
+    starts = _starts(code)
+    return code[starts], np.add.reduceat(n[order], starts)
 
 
 def _list_items(block: pa.Table) -> pa.Table:
     """(block, kind, code, n): the items of a block and how often its training texts have them."""
-    grams, terms = [np.empty(0, np.int64)], [np.array([END_WORD])]
-    weights = [np.array([block.column("train").to_numpy().sum()])]
+    found = {GRAM: [], WORD: [(np.array([END_WORD]), np.array([block.column("train").to_numpy().sum()], np.int64))]}
     for batch in block.to_batches():
         for part in text_slices(batch, "text"):
             train = part.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
             words = Words(part.column("text"), lower=True)
             code, text = _coded(words)
-            grams.append(code << 1 | train[text])  # a plain sort then brings equal sequences together
-            terms.append(words.hashes().view(np.int64))
-            weights.append(train[words.text])
-    marked = np.concatenate(grams)
-    del grams
-    marked.sort()
-    starts = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
-    found, which = np.unique(np.concatenate(terms), return_inverse=True)
-    counted = {GRAM: (marked[starts] >> 1, np.add.reduceat(marked & 1, starts)),
-               WORD: (found, np.bincount(which, np.concatenate(weights), len(found)).astype(np.int64))}
+            marked = np.sort(code << 1 | train[text])  # a plain sort brings equal sequences together
+            starts = _starts(marked >> 1)
+            found[GRAM].append((marked[starts] >> 1, np.add.reduceat(marked & 1, starts)))
+            if len(words.text):
+                found[WORD].append(_summed(words.hashes().view(np.int64), train[words.text]))
     number = block.column("block")[0].as_py()
-    return pa.concat_tables(
-        pa.table({"block": np.full(len(code), number, np.int64), "kind": np.full(len(code), kind, np.int32),
-                  "code": code, "n": n}) for kind, (code, n) in counted.items())
+    out = []
+    for kind, parts in found.items():
+        code, n = _summed(*(np.concatenate(column) for column in zip(*parts)))
+        out.append(pa.table({"block": np.full(len(code), number, np.int64), "kind": np.full(len(code), kind, np.int32),
+                             "code": code, "n": n}))
+    return pa.concat_tables(out)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -193,24 +203,27 @@ def _predict(top: np.ndarray) -> Callable[[pa.Table], pa.Table]:
 def _score(docs: pa.Table, items: pa.Table) -> pa.Table:
     """Scores of a block's documents from the values of its items."""
     kind, code, value, n = (items.column(c).to_numpy() for c in ("kind", "code", "value", "n"))
-    order = np.lexsort([code, kind])
-    code, value, known, words_at = code[order], value[order], n[order] > 0, int((kind == GRAM).sum())
-    grams, terms = code[:words_at], code[words_at:]
-    end = words_at + np.searchsorted(terms, END_WORD)
+    grams, terms = (rows[np.argsort(code[rows])] for rows in (np.flatnonzero(kind == k) for k in (GRAM, WORD)))
+    gram_code, gram_value = code[grams], value[grams]
+    term_code, term_value, known = code[terms], value[terms], n[terms] > 0
+    end = np.searchsorted(term_code, END_WORD)
     out = []
     for batch in docs.to_batches(max_chunksize=1 << 16):  # so that 16 bits hold the index of a text
         for part in text_slices(batch, "text"):
             words = Words(part.column("text"), lower=True)
             rows = part.num_rows
             sequence, text = _coded(words)
-            met = np.sort(sequence.view(U64) << U64(16) | text.view(U64))  # sorted keys are found much faster
-            text = (met & U64(0xFFFF)).astype(np.int64)
-            score = np.bincount(text, value[np.searchsorted(grams, (met >> U64(16)).view(np.int64))], rows)
-            term = words_at + np.searchsorted(terms, words.hashes().view(np.int64))
+            met = np.sort(sequence.view(U64) << U64(16) | text.view(U64))  # so that each sequence is looked up once
+            text, sequence = (met & U64(0xFFFF)).view(np.int64), (met >> U64(16)).view(np.int64)
+            starts = _starts(sequence)
+            each = gram_value[np.searchsorted(gram_code, sequence[starts])]
+            score = np.bincount(text, np.repeat(each, np.diff(starts, append=len(text))), rows)
+            different, which = np.unique(words.hashes().view(np.int64), return_inverse=True)
+            term = np.searchsorted(term_code, different)[which]
             out.append(pa.table({
                 "doc_id": part.column("doc_id"), "n_tokens": np.diff(words.first).astype(np.int64) + 1,
                 "n_known": np.bincount(words.text, known[term], rows).astype(np.int64) + int(known[end]),
-                "base_score": np.bincount(words.text, value[term], rows) + value[end], "score": score,
+                "base_score": np.bincount(words.text, term_value[term], rows) + term_value[end], "score": score,
                 "n_bytes": np.bincount(text, minlength=rows).astype(np.int64)}))
     return pa.concat_tables(out)
 

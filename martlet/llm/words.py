@@ -75,6 +75,10 @@ class Words:
         self.first = np.searchsorted(self.starts, self.text_at)
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.first))
 
+    def letters(self) -> np.ndarray:
+        """The bytes of all words, one word after another."""
+        return self.data[~_SPACE[self.data]]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
         return _spans(_BYTE_CODES[self.data], self.starts, self.ends, _BYTE_BASE)
