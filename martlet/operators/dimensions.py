@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import ts_literal
@@ -86,18 +86,6 @@ def scd1_changes(
     )
 
 
-def latest_versions(dim: DataFrame, keys: list[str], sk_col: str, end_col: str) -> DataFrame:
-    """The newest version of each key, and whether the key has an open version."""
-    by_key = Window.partitionBy(*keys)
-    newest_first = by_key.orderBy(F.col(sk_col).desc())
-    return (
-        dim.withColumn("_has_open", F.max(F.col(end_col).isNull()).over(by_key))
-        .withColumn("_rn", F.row_number().over(newest_first))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-    )
-
-
 def classify_versioned(
     dim: DataFrame,
     source: DataFrame,
@@ -106,18 +94,23 @@ def classify_versioned(
     type2: list[str],
     sk_col: str,
     end_col: str,
+    against_open: Column | None = None,
 ) -> DataFrame:
     """Source rows with ``_exists``, ``_has_open``, ``type1_changed`` and ``type2_changed``.
 
-    Both kinds of change compare with the newest version of the key.
+    Both kinds of change compare with the newest version of the key. Rows that
+    meet ``against_open`` compare with its open version instead, if it has one.
     """
-    latest = latest_versions(dim, keys, sk_col, end_col).select(
-        *keys,
-        *[F.col(c).alias(f"_old_{c}") for c in type1 + type2],
-        "_has_open",
+    values, is_open = F.struct(*type1, *type2), F.col(end_col).isNull()
+    known = dim.groupBy(*keys).agg(
+        F.max_by(values, sk_col).alias("_newest"),
+        F.max_by(values, F.when(is_open, F.col(sk_col))).alias("_open"),
+        F.max(is_open).alias("_has_open"),
         F.lit(True).alias("_exists"),
     )
-    joined = source.join(latest, keys, "left")
+    other = F.lit(None) if against_open is None else F.when(against_open, F.col("_open"))
+    joined = source.join(known, keys, "left").withColumn("_compared", F.coalesce(other, F.col("_newest")))
+    joined = joined.withColumns({f"_old_{c}": F.col("_compared")[c] for c in type1 + type2})
     exists = F.coalesce(F.col("_exists"), F.lit(False))
     return joined.select(
         *source.columns,
@@ -144,8 +137,8 @@ def load_scd2(
     """Versioned load keyed on ``keys`` with type 1 and type 2 columns.
 
     * A type 1 change overwrites those columns on every version of the key.
-    * A type 2 change of an active row closes its open version at ``as_of``
-      and inserts a new open version; both changes may apply together.
+    * An active row that differs from its key's open version closes that version
+      at ``as_of`` and inserts a new open one; both changes may apply together.
     * An inactive row is inserted already closed, but only when it differs
       from the key's newest version, so reloading the same source adds nothing.
     * An active row whose key has no open version gets a new open version.
@@ -166,7 +159,7 @@ def load_scd2(
     if dim is None:
         return assign_surrogate_keys(versions(source), keys, sk_col)
 
-    changes = classify_versioned(dim, source, keys, type1, type2, sk_col, end_col)
+    changes = classify_versioned(dim, source, keys, type1, type2, sk_col, end_col, against_open=active)
     t1, t2 = F.col("type1_changed"), F.col("type2_changed")
     exists, has_open = F.col("_exists"), F.col("_has_open")
 

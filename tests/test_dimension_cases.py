@@ -69,6 +69,20 @@ def test_inactive_address_loaded_twice_is_one_closed_row(spark):
     assert len(got) == 1 and got[1]["end_date"] == T1
 
 
+def test_active_rows_compare_with_the_open_version(spark):
+    def load(dim, city, status, when):
+        return dims.customer_dimension(
+            dim, rows(spark, [(1, "Ann", "Lee", "a@x", 10, "1", "Main", city, 1, status)]), when)
+
+    T3 = T2 + dt.timedelta(days=1)
+    second = load(load(None, "Oslo", 1, T1), "Bergen", 2, T2)
+    same = by_sk(load(second, "Oslo", 1, T3))
+    assert {sk: (v["city"], v["end_date"]) for sk, v in same.items()} == {1: ("Oslo", None), 2: ("Bergen", T2)}
+    moved = by_sk(load(second, "Bergen", 1, T3))
+    assert {sk: (v["city"], v["end_date"]) for sk, v in moved.items()} == {
+        1: ("Oslo", T3), 2: ("Bergen", T2), 3: ("Bergen", None)}
+
+
 def test_reloading_the_same_source_changes_nothing(spark):
     source = rows(spark, [(1, "Ann", "Lee", "a@x", 10, "1", "Main", "Oslo", 1, 1),
                           (1, "Ann", "Lee", "a@x", 11, None, "Old", "Oslo", 1, 2),
