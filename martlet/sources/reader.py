@@ -7,6 +7,7 @@ upstream export can never be loaded silently with nulls or truncated values.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -30,10 +31,18 @@ def read_table(spark: SparkSession, location: str, schema: T.StructType) -> Data
     """Read Parquet at ``location`` and check it against ``schema``.
 
     Names and types must match exactly (nullability is not compared, because
-    Parquet writers differ in what they record). The result has the declared
-    column order, so the physical order of a file never leaks into a job.
+    Parquet writers differ in what they record). The footers of all part files
+    are merged in a Spark job, so an undeclared column or another type in any
+    of them fails; a column that only some part files lack reads as NULL there.
+    The result has the declared column order, so the physical order of a file
+    never leaks into a job.
     """
-    df = spark.read.parquet(location)
+    try:
+        df = spark.read.option("mergeSchema", "true").parquet(location)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{location}: part files disagree on the type of a column") from error
     found = dict(_describe(df.schema))
     expected = _describe(schema)
     problems = []

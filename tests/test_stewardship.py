@@ -38,6 +38,16 @@ def test_landing_fails_before_writing_on_a_schema_mismatch(spark, small, tmp_pat
     assert after == before
 
 
+@pytest.mark.parametrize("changed", ["CAST(author_id AS STRING) AS author_id", "author_id, 1 AS extra"])
+def test_one_differing_part_file_fails_the_read(spark, small, tmp_path, changed):
+    good = spark.read.parquet(f"{small}/book_author.parquet")
+    folder = str(tmp_path / "book_author.parquet")
+    good.write.parquet(folder)
+    good.selectExpr("book_id", *changed.split(", ")).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch):
+        Sources(spark, str(tmp_path)).table("book_author")
+
+
 def test_matching_keys(spark):
     # Made up for the test: e-mails and ISBNs with padding, case and hyphens.
     df = spark.createDataFrame(
