@@ -1,7 +1,8 @@
 """Prepare the documents of a corpus for language-model training.
 
 Each stage takes the documents its predecessor kept and returns those that
-stay, with the columns of the documents table; the last one packs them. Stages are written as Parquet
+stay, with the columns of the documents table; mixing repeats those of rare
+kinds, and the last one packs them. Stages are written as Parquet
 to the session's shared checkpoint folder and read back, so a lost executor
 costs at most the running stage.
 """
@@ -32,8 +33,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def sample_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target shares."""
-    return mixing.sample_to_targets(docs).where("_sampled").select(*docs.columns)
+    """Sample and repeat documents so that sources, languages and topics meet their target shares."""
+    return mixing.repeat_sampled(mixing.sample_to_targets(docs)).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

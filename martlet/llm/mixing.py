@@ -3,10 +3,11 @@
 Documents are counted into cells, one for each combination of source, language
 and topic. Raking multiplies the cells' token weights by one factor for each
 source, language and topic in turn until the weighted tokens meet the wanted
-share of every level. A document is then sampled with a probability in
-proportion to its cell's weight, so the expected token shares of the sample are
-the wanted ones. The text is read once to count and once to sample; all fitting
-runs over the cells.
+share of every level. The weights are scaled to a budget of tokens, which says how
+often a cell's documents are wanted: below once they are sampled, above it they
+are repeated. So the expected token shares of the sample are the wanted ones, and
+a rare cell is repeated instead of thinning out all others. The text is read once
+to count and once to sample; all fitting runs over the cells.
 """
 
 from __future__ import annotations
@@ -71,27 +72,32 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     return weighted(factors).withColumn("weight", weight).select(*cells.columns, "weight")
 
 
-def sampling_plan(docs: DataFrame, margins: tuple[str, ...] = MARGINS, power: float = FLATTEN) -> DataFrame:
-    """(margins, tokens, weight, probability) for each cell of ``docs``, which has the margins and ``tokens``.
+def sampling_plan(docs: DataFrame, margins: tuple[str, ...] = MARGINS, power: float = FLATTEN,
+                  budget: float | None = None) -> DataFrame:
+    """(margins, tokens, weight, copies) for each cell of ``docs``, which has the margins and ``tokens``.
 
-    The cell with the largest weight is taken whole; the others in proportion.
+    copies: how often each document of the cell is wanted on average, so that
+    the sample is expected to hold ``budget`` tokens, by default as many as ``docs``.
     """
     cells = saved(docs.groupBy(*margins).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
     if cells.isEmpty():
-        return cells.withColumns({"weight": F.lit(0.0), "probability": F.lit(0.0)})
+        return cells.withColumns({"weight": F.lit(0.0), "copies": F.lit(0.0)})
     raked = saved(rake(cells, {m: saved(flattened_targets(cells, m, power)) for m in margins}))
-    most = raked.agg(F.max("weight")).first()[0]
-    return raked.withColumn("probability", F.col("weight") / F.lit(most))
+    tokens, weighted = raked.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col("weight"))).first()
+    return raked.withColumn("copies", F.col("weight") * F.lit(float(tokens if budget is None else budget) / weighted))
 
 
 def sample_to_targets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                      lang: str = "lang", power: float = FLATTEN) -> DataFrame:
-    """``docs`` with ``_topic``, ``_tokens``, ``_weight``, ``_probability`` and ``_sampled``.
-
-    Whether a document is sampled depends on its id alone, so a rerun takes
-    the same documents and repeated rows share their fate. Rows with a null
-    id are judged by their text. Texts without a word have no tokens to weigh
-    and are never sampled. Null sources and languages form a level each.
+                      lang: str = "lang", power: float = FLATTEN, budget: float | None = None) -> DataFrame:
+    """``docs`` with ``_topic``, ``_tokens``, ``_weight``, ``_probability``, ``_repeats`` and ``_sampled``.
+
+    _repeats: how often the document stands in the sample, which is expected to
+    hold ``budget`` tokens, by default as many as ``docs``; _probability: that of
+    standing in it at all; _sampled: whether it does. Both depend on its id
+    alone, so a rerun takes the same documents and repeated rows share their
+    fate. Rows with a null id are judged by their text. Texts without a word
+    have no tokens to weigh and are never sampled. Null sources and languages
+    form a level each.
     """
     level = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(NO_LEVEL))
     marked = docs.withColumn("_tokens", n_words(F.col(text)))
@@ -99,23 +105,32 @@ def sample_to_targets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         "_source": level(source), "_lang": level(lang), "_topic": length_topic(F.col("_tokens"))})
     plan = sampling_plan(marked.select(
         F.col("_source").alias("source"), F.col("_lang").alias("lang"), F.col("_topic").alias("topic"),
-        F.col("_tokens").alias("tokens")), power=power)
+        F.col("_tokens").alias("tokens")), power=power, budget=budget)
     plan = plan.select(*(F.col(m).alias(f"_{m}") for m in MARGINS),
-                       F.col("weight").alias("_weight"), F.col("probability").alias("_probability"))
+                       F.col("weight").alias("_weight"), F.col("copies").alias("_copies"))
     draw = F.pmod(F.xxhash64(F.coalesce(F.col(doc_id).cast("string"), F.col(text)), F.lit("sample")),
                   F.lit(1 << 40)) / F.lit(float(1 << 40))
     joined = marked.join(plan, [f"_{m}" for m in MARGINS], "left")
+    whole = F.floor("_copies")
     return joined.withColumns({
         "_weight": F.when(F.col("_tokens") > 0, F.col("_weight")).otherwise(0.0),
-        "_probability": F.when(F.col("_tokens") > 0, F.col("_probability")).otherwise(0.0),
-    }).withColumn("_sampled", draw < F.col("_probability")).select(
-        *docs.columns, "_topic", "_tokens", "_weight", "_probability", "_sampled")
+        "_copies": F.when(F.col("_tokens") > 0, F.col("_copies")).otherwise(0.0),
+    }).withColumns({
+        "_probability": F.least("_copies", F.lit(1.0)),
+        "_repeats": whole + (draw < F.col("_copies") - whole).cast("long"),
+    }).withColumn("_sampled", F.col("_repeats") > 0).select(
+        *docs.columns, "_topic", "_tokens", "_weight", "_probability", "_repeats", "_sampled")
+
+
+def repeat_sampled(sampled: DataFrame) -> DataFrame:
+    """The rows of ``sampled`` that are in the sample, each as often as its ``_repeats`` says."""
+    return sampled.where("_sampled").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).drop("_copy")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its calibrated sampling probability and whether it is sampled."""
+    """Every document with its calibrated sampling probability and how often it stands in the sample."""
     found = sample_to_targets(read_table(spark, folder, "documents"))
     return found.select(
         "doc_id", "source", "lang", F.col("_topic").alias("topic"), F.col("_tokens").alias("tokens"),
         F.col("_weight").alias("weight"), F.col("_probability").alias("probability"),
-        F.col("_sampled").alias("sampled"))
+        F.col("_repeats").alias("repeats"), F.col("_sampled").alias("sampled"))

@@ -128,6 +128,21 @@ def test_mixing_meets_its_targets(docs, none):
     assert mixing.sample_to_targets(none).count() == 0
 
 
+def test_a_tiny_source_is_repeated_and_thins_out_no_other(spark):
+    rows = spark.range(4000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 2).alias("source"), F.lit("en").alias("lang"),
+        F.repeat(F.lit("word "), (F.col("id") % 90 + 1).cast("int")).alias("text"))
+    tiny = spark.createDataFrame([(-1, "rare", "en", "a b c d e")], rows.schema)
+    found = mixing.sample_to_targets(rows.unionByName(tiny)).cache()
+    total, kept, sampled = found.agg(
+        F.sum("_tokens"), F.sum(F.col("_tokens") * F.col("_probability")), F.sum(F.col("_tokens") * F.col("_repeats"))).first()
+    assert kept > 0.99 * total and sampled == pytest.approx(total, rel=0.01)
+    assert found.where("source = 'rare'").first()["_repeats"] > 1
+    assert mixing.repeat_sampled(found).agg(F.sum("_tokens")).first()[0] == sampled
+    half = mixing.sample_to_targets(rows, budget=total / 2).agg(F.sum(F.col("_tokens") * F.col("_repeats"))).first()[0]
+    assert half == pytest.approx(total / 2, rel=0.05)
+
+
 def test_packing_keeps_every_id_once(docs, texts, none):
     encode = packing.load_encoder(packing.default_tokenizer())
     pieces = packing.pack_documents(docs, packing.default_tokenizer()).collect()
