@@ -204,7 +204,7 @@ def _in_blocks(rows: DataFrame, key: str, size: str, rows_per_task: int) -> Data
              .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .withColumn("low", F.least("own", "_other")).withColumn("high", F.greatest("own", "_other")))
-    parts = max(1, rows.count() // rows_per_task)
+    parts = max(1, (rows.agg(F.sum(blocks.cast("long"))).first()[0] or 0) // rows_per_task)  # each row goes to all blocks
     return dealt.withColumn("part", F.pmod(F.xxhash64(key, "low", "high"), F.lit(parts))).drop("_blocks", "_other", size)
 
 

@@ -88,6 +88,13 @@ def test_similarity_join_equals_brute_force(docs, texts, none):
     assert jaccard_join.find_similar(none).count() == 0
 
 
+def test_a_task_takes_few_blocks_of_a_large_cluster(spark):
+    n = 20_000
+    members = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(1).alias("cluster"), F.lit(n).alias("n"))
+    dealt = jaccard_join._in_blocks(members, "cluster", "n", 500)
+    assert dealt.groupBy("part").count().agg(F.max("count")).first()[0] < 10_000
+
+
 def test_near_vectors_find_links_and_skip_odd_vectors(spark):
     draw = random.Random(5)
     rows = [(i, [draw.gauss(0, 1) for _ in range(16)], i % 2) for i in range(60)]
