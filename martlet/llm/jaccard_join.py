@@ -31,7 +31,7 @@ from martlet.llm.words import U64, Words, mix, run_hashes, text_slices
 SHINGLE = 5
 SIMILARITY = 0.8
 CHOSEN = 1.6          # mean number of shingles by which a set goes on
-RECALL = 0.99         # of pairs at the lowest wanted similarity
+RECALL = 0.999        # of pairs at the lowest wanted similarity
 SMALL = 64            # groups up to this size are compared after two splits, larger ones after three
 BINS = 128            # bytes of a sketch
 BLOCK = 500           # sets of one cluster or group compared in one task with as many others
@@ -39,8 +39,8 @@ _TOKEN_BITS = 44
 
 
 def runs_needed(similarity: float, recall: float) -> int:
-    """Runs until a pair that shares paths as equal-sized sets of this similarity do is found."""
-    common = CHOSEN * 2 * similarity / (1 + similarity)
+    """Runs until a pair of this similarity is found, at worst one set within the other: those share the fewest paths."""
+    common = CHOSEN * similarity
     found = 1.0
     for _ in range(3):
         found = 1 - math.exp(-common * found)

@@ -8,6 +8,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +90,16 @@ def test_similarity_join_equals_brute_force(docs, texts, none):
     assert jaccard_join.find_similar(none).count() == 0
 
 
+def test_texts_within_longer_ones_share_paths():
+    texts = [" ".join(f"w{i}x{k}" for k in range(n)) for i in range(4000) for n in (84, 104)]  # 80 of 100 shingles
+    text, path = jaccard_join.ShingleSets(pa.array(texts)).paths(
+        jaccard_join.runs_needed(jaccard_join.SIMILARITY, jaccard_join.RECALL))
+    last = path % 2 == 1  # after the third split
+    pairs = np.unique(np.stack([text[last].astype(np.uint64), path[last]], 1), axis=0)
+    met, times = np.unique(np.stack([pairs[:, 0] // 2, pairs[:, 1]], 1), axis=0, return_counts=True)
+    assert len(np.unique(met[times == 2, 0])) >= 0.997 * 4000
+
+
 def test_a_task_takes_few_blocks_of_a_large_cluster(spark):
     n = 20_000
     members = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(1).alias("cluster"), F.lit(n).alias("n"))
