@@ -72,23 +72,46 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     return weighted(factors).withColumn("weight", weight).select(*cells.columns, "weight")
 
 
+def given_targets(cells: DataFrame, given: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The wanted ``cells``, and the targets ``given`` for some margins with shares that sum to 1 over these cells.
+
+    A level that its table lacks or gives no share is not wanted.
+    """
+    tables = {m: saved(t.groupBy(F.coalesce(F.col(m).cast("string"), F.lit(NO_LEVEL)).alias(m))
+                       .agg(F.sum("target").cast("double").alias("target")).where("target > 0")) for m, t in given.items()}
+    for m, table in tables.items():
+        cells = cells.join(table, m, "left_semi")
+    cells, found = saved(cells), {}
+    for m, table in tables.items():
+        held = table.join(cells, m, "left_semi")
+        total = held.agg(F.sum("target")).first()[0]
+        found[m] = saved(held.withColumn("target", F.col("target") / F.lit(total)))
+    return cells, found
+
+
 def sampling_plan(docs: DataFrame, margins: tuple[str, ...] = MARGINS, power: float = FLATTEN,
-                  budget: float | None = None) -> DataFrame:
+                  budget: float | None = None, targets: dict[str, DataFrame] | None = None) -> DataFrame:
     """(margins, tokens, weight, copies) for each cell of ``docs``, which has the margins and ``tokens``.
 
     copies: how often each document of the cell is wanted on average, so that
     the sample is expected to hold ``budget`` tokens, by default as many as ``docs``.
+    targets: a table (margin, target) for any of the margins; the others get
+    their own shares, evened out by ``power``. Cells that are not wanted are left out.
     """
     cells = saved(docs.groupBy(*margins).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
+    own = None if budget is not None else cells.agg(F.sum("tokens")).first()[0]
+    cells, wanted = given_targets(cells, targets) if targets else (cells, {})
     if cells.isEmpty():
         return cells.withColumns({"weight": F.lit(0.0), "copies": F.lit(0.0)})
-    raked = saved(rake(cells, {m: saved(flattened_targets(cells, m, power)) for m in margins}))
-    tokens, weighted = raked.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col("weight"))).first()
-    return raked.withColumn("copies", F.col("weight") * F.lit(float(tokens if budget is None else budget) / weighted))
+    raked = saved(rake(cells, {
+        m: wanted[m] if m in wanted else saved(flattened_targets(cells, m, power)) for m in margins}))
+    weighted = raked.agg(F.sum(F.col("tokens") * F.col("weight"))).first()[0]
+    return raked.withColumn("copies", F.col("weight") * F.lit(float(own if budget is None else budget) / weighted))
 
 
 def sample_to_targets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                      lang: str = "lang", power: float = FLATTEN, budget: float | None = None) -> DataFrame:
+                      lang: str = "lang", power: float = FLATTEN, budget: float | None = None,
+                      targets: dict[str, DataFrame] | None = None) -> DataFrame:
     """``docs`` with ``_topic``, ``_tokens``, ``_weight``, ``_probability``, ``_repeats`` and ``_sampled``.
 
     _repeats: how often the document stands in the sample, which is expected to
@@ -97,7 +120,9 @@ def sample_to_targets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     alone, so a rerun takes the same documents and repeated rows share their
     fate. Rows with a null id are judged by their text. Texts without a word
     have no tokens to weigh and are never sampled. Null sources and languages
-    form a level each.
+    form a level each. targets: wanted token shares as a table (source, target),
+    (lang, target) or (topic, target) under the margin's name; levels that it
+    lacks are not sampled. Margins without one keep their own shares, evened out.
     """
     level = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(NO_LEVEL))
     marked = docs.withColumn("_tokens", n_words(F.col(text)))
@@ -105,7 +130,7 @@ def sample_to_targets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         "_source": level(source), "_lang": level(lang), "_topic": length_topic(F.col("_tokens"))})
     plan = sampling_plan(marked.select(
         F.col("_source").alias("source"), F.col("_lang").alias("lang"), F.col("_topic").alias("topic"),
-        F.col("_tokens").alias("tokens")), power=power, budget=budget)
+        F.col("_tokens").alias("tokens")), power=power, budget=budget, targets=targets)
     plan = plan.select(*(F.col(m).alias(f"_{m}") for m in MARGINS),
                        F.col("weight").alias("_weight"), F.col("copies").alias("_copies"))
     draw = F.pmod(F.xxhash64(F.coalesce(F.col(doc_id).cast("string"), F.col(text)), F.lit("sample")),
@@ -113,8 +138,8 @@ def sample_to_targets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     joined = marked.join(plan, [f"_{m}" for m in MARGINS], "left")
     whole = F.floor("_copies")
     return joined.withColumns({
-        "_weight": F.when(F.col("_tokens") > 0, F.col("_weight")).otherwise(0.0),
-        "_copies": F.when(F.col("_tokens") > 0, F.col("_copies")).otherwise(0.0),
+        "_weight": F.when(F.col("_tokens") > 0, F.coalesce("_weight", F.lit(0.0))).otherwise(0.0),
+        "_copies": F.when(F.col("_tokens") > 0, F.coalesce("_copies", F.lit(0.0))).otherwise(0.0),
     }).withColumns({
         "_probability": F.least("_copies", F.lit(1.0)),
         "_repeats": whole + (draw < F.col("_copies") - whole).cast("long"),

@@ -100,6 +100,15 @@ def test_texts_within_longer_ones_share_paths():
     assert len(np.unique(met[times == 2, 0])) >= 0.997 * 4000
 
 
+def test_mixing_takes_given_targets(spark):
+    rows = spark.range(6000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"), F.lit("en").alias("lang"),
+        F.repeat(F.lit("word "), F.lit(20)).alias("text"))
+    wanted = spark.createDataFrame([("s0", 0.6), ("s1", 0.2), ("absent", 0.2)], "source string, target double")
+    found = mixing.sample_to_targets(rows, targets={"source": wanted}).groupBy("source").agg(F.sum("_repeats")).collect()
+    assert dict(map(tuple, found)) == {"s0": pytest.approx(4500, rel=0.03), "s1": pytest.approx(1500, rel=0.06), "s2": 0}
+
+
 def test_a_task_takes_few_blocks_of_a_large_cluster(spark):
     n = 20_000
     members = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(1).alias("cluster"), F.lit(n).alias("n"))
