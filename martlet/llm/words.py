@@ -20,6 +20,7 @@ _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**64, 256, dtype=U64)
+_CHECK_CODES = np.random.default_rng(20240502).integers(1, 2**64, 256, dtype=U64)
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
@@ -88,6 +89,46 @@ class Words:
         return _spans(_BYTE_CODES[self.data], self.starts, np.minimum(self.ends, self.starts + n_bytes), _BYTE_BASE)
 
 
+class Lines:
+    """The lines of some texts, split at ``\\n``, as arrays.
+
+    Each text has at least one line. A line's key is the line without white
+    space at its ends, lower-cased from A to Z; starts, ends: each key's byte
+    span; text: the index of each line's text; first: index of each text's
+    first line, and the number of lines.
+    """
+
+    def __init__(self, texts: pa.Array):
+        text_at, data = text_bytes(texts)
+        self.data = _LOWER[data]
+        breaks = np.flatnonzero(data == 0x0A)
+        self.first = np.concatenate([[0], np.cumsum(
+            1 + np.bincount(np.searchsorted(text_at, breaks, side="right") - 1, minlength=len(texts))[:len(texts)])])
+        self.text = np.repeat(np.arange(len(texts)), np.diff(self.first))
+        starts, ends = np.empty(len(self.text), np.int64), np.empty(len(self.text), np.int64)
+        opens, closes = np.zeros(len(self.text), bool), np.zeros(len(self.text), bool)
+        opens[self.first[:-1]] = closes[self.first[1:] - 1] = True
+        starts[opens], starts[~opens] = text_at[:-1], breaks + 1
+        ends[closes], ends[~closes] = text_at[1:], breaks
+        solid = np.append(np.flatnonzero(~_SPACE[data]), len(data))
+        low, high = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
+        self.starts = np.where(low < high, solid[low], starts)
+        self.ends = np.where(low < high, solid[high - 1] + 1, starts)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each line's key."""
+        return _spans(_BYTE_CODES[self.data], self.starts, self.ends, _BYTE_BASE)
+
+    def checks(self) -> np.ndarray:
+        """A second, independent 32-bit hash of each line's key."""
+        return (_spans(_CHECK_CODES[self.data], self.starts, self.ends, _WORD_BASE) >> U64(32)).astype(np.uint32)
+
+    def characters(self) -> np.ndarray:
+        """The number of code points of each line's key."""
+        begun = np.concatenate([[0], np.cumsum((self.data & 0xC0) != 0x80)])
+        return begun[self.ends] - begun[self.starts]
+
+
 def run_hashes(word_hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each run of consecutive words, given as spans of word indexes."""
     return _spans(word_hashes, starts, ends, _WORD_BASE)
