@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm.tables import saved
 
-ORDER = ["conv_id", "turn", "role", "mark"]
+ORDER = ["conv_id", "turn", "role", "text"]
 RANKED_TURNS = 100_000  # turns of whole conversations that are ranked together
 
 # Places in the sequence of roles that stay: none yet, after system, after user, after assistant.
@@ -231,7 +231,7 @@ def review_conversations(turns: DataFrame) -> DataFrame:
     """One row for each conversation: its faults, the least cost of a repair and the audit.
 
     turns: conv_id, turn, role, text. Turns are taken by number, nulls first;
-    turns with one number by role and text hash. gaps: numbers missing between
+    turns with one number by role, then text. gaps: numbers missing between
     the lowest and the highest; blank, duplicate (role and text seen earlier)
     and truncated: turns by their first fault; illegal: neighbours whose roles
     do not begin with su, ua or au. Turns without a conversation id are one
@@ -241,17 +241,17 @@ def review_conversations(turns: DataFrame) -> DataFrame:
     end = F.right(F.rtrim("text", F.lit(blanks)), F.lit(1))
     initial = F.left("role", F.lit(1))
     facts = _turns(turns).select(
-        *ORDER, (end == "").alias("blank"), (~end.isin(".", "!", "?")).alias("cut_off"),
+        *ORDER, "mark", (end == "").alias("blank"), (~end.isin(".", "!", "?")).alias("cut_off"),
         F.when(initial == "s", 1).when(initial == "u", 2).when(initial == "a", 3).otherwise(0).alias("initial"))
-    return facts.repartition("conv_id").sortWithinPartitions(*ORDER).drop("role").mapInArrow(_reviews, (
+    return facts.repartition("conv_id").sortWithinPartitions(*ORDER).drop("role", "text").mapInArrow(_reviews, (
         "conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string"))
 
 
 def repair_conversations(turns: DataFrame, reviews: DataFrame) -> DataFrame:
     """(conv_id, position, role, text, edit): the turns that the audits of ``reviews`` leave, change or add."""
     audits = reviews.select("conv_id", F.lit(None).cast("long").alias("turn"), F.lit("").alias("role"), F.lit("").alias("text"),
-                            F.lit(0).cast("long").alias("mark"), "audit", F.lit(0).alias("part"))
-    rows = _turns(turns).select("*", F.lit(None).cast("string").alias("audit"), F.lit(1).alias("part"))
+                            "audit", F.lit(0).alias("part"))
+    rows = _turns(turns).drop("mark").select("*", F.lit(None).cast("string").alias("audit"), F.lit(1).alias("part"))
     return audits.unionByName(rows).repartition("conv_id").sortWithinPartitions("conv_id", "part", *ORDER[1:]).select(
         "conv_id", "role", "text", "audit").mapInArrow(
         _edited, "conv_id long, position long, role string, text string, edit string")

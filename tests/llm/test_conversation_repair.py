@@ -66,12 +66,11 @@ def test_equals_search(spark, chats, monkeypatch):
     rows = [(i, turn, role, text) for i, turns in chats.items() for turn, role, text in turns]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(4)
     ids = spark.createDataFrame([(i,) for i in chats], "conv_id long")
-    marks = {(r["role"], r["text"]): r["mark"] for r in conversation_repair._turns(turns).collect()}
     found = {r["conv_id"]: r for r in conversation_repair.conversation_repairs(turns, ids).collect()}
     assert found.keys() == chats.keys()
     for i, unordered in chats.items():
         shown = [(t, " " if r is None else r, " " if x is None else x) for t, r, x in unordered]
-        shown.sort(key=lambda r: (r[0] is not None, r[0] or 0, r[1], marks[r[1:]]))
+        shown.sort(key=lambda r: (r[0] is not None, r[0] or 0, *r[1:]))
         numbers = [t for t, _, _ in shown if t is not None]
         shown = [r[1:] for r in shown]
         fault = faults(shown)
