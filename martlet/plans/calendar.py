@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import SENTINEL_DATE, date_key
+from martlet.plans.common import DEFAULT_AS_OF, scratch_store
+from martlet.sources.reader import Sources
 
 # A calendar this long is still only a few MB, so broadcasting it is safe.
 MAX_CALENDAR_DAYS = 200 * 366
@@ -53,7 +55,7 @@ def build_dim_date(
     end: dt.date,
     holidays: DataFrame | None = None,
 ) -> DataFrame:
-    """Calendar rows from ``start`` to ``end`` plus the sentinel day.
+    """Calendar rows from ``start`` to ``end`` plus the sentinel day, unless the span holds it.
 
     ``holidays`` is an optional DataFrame of (date, holiday_name).
     """
@@ -61,7 +63,7 @@ def build_dim_date(
     if days <= 0 or days > MAX_CALENDAR_DAYS:
         raise ValueError(f"calendar span of {days} days is out of range")
     real = spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
-    sentinel = spark.range(1).select(F.lit(SENTINEL_DATE).alias("date"))
+    sentinel = spark.range(0 if start <= SENTINEL_DATE <= end else 1).select(F.lit(SENTINEL_DATE).alias("date"))
     d = F.col("date")
     year_start = F.trunc(d, "year")
     month_start = F.trunc(d, "month")
@@ -104,3 +106,13 @@ def span_for_orders(orders: DataFrame, as_of: dt.datetime) -> tuple[dt.date, dt.
     lo = row["lo"] or as_of.date()
     hi = max(row["hi"] or as_of.date(), as_of.date())
     return dt.date(lo.year, 1, 1), dt.date(hi.year, 12, 31)
+
+
+def build_calendar(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The calendar over the years of all orders and of ``as_of``, written and read back."""
+    days = build_dim_date(spark, *span_for_orders(Sources(spark, source_dir).cust_order, as_of))
+    return scratch_store(spark, "dim").write("dim_date", days).select(
+        "date_sk", "date", "day", "day_suffix", "day_of_week", "day_name", "dow_in_month", "day_of_year", "week_of_year",
+        "week_of_month", "month", "month_name", "quarter", "quarter_name", "year", "standard_date", "is_weekend",
+        "is_holiday", "holiday_name",
+    )

@@ -60,12 +60,18 @@ def read_table(spark: SparkSession, location: str, schema: T.StructType) -> Data
 
 
 class Sources:
-    """Lazy, schema-checked access to the twelve source tables of one export."""
+    """Lazy, schema-checked access to the twelve source tables of one export.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``tables`` are given as DataFrames and take the place of the files of the
+    same name, for a table that comes from elsewhere or in part.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self._frames: dict[str, DataFrame] = {}
+        for name, df in (tables or {}).items():
+            self._frames[name] = df.select(*SOURCE_SCHEMAS[name].names)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:

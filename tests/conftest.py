@@ -39,3 +39,13 @@ def small(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def bookshop(spark, tmp_path_factory):
+    """The mart of the made-up bookshop after one refresh."""
+    from bookshop import sources
+    from martlet.plans.mart import refresh
+    from martlet.sources.store import TableStore
+
+    return refresh(TableStore(spark, str(tmp_path_factory.mktemp("bookshop"))), sources(spark))
