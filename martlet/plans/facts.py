@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.dates import date_key, date_key_or_sentinel, day_diff, key_to_date
+from martlet.functions.dates import date_key, date_key_or_sentinel, day_diff, key_to_date, ts_literal
 from martlet.functions.status import (
     CANCELLED, DELIVERED, IN_PROGRESS, PENDING, RECEIVED, RETURNED, status_label,
 )
@@ -102,10 +102,13 @@ def resolve_lines(
     )
 
 
-def fact_rows(resolved: DataFrame, start_after: int, order_by: str = "line_id") -> DataFrame:
-    """Numbered fact rows in the fact's column order, plus the month partition."""
+def fact_rows(
+    resolved: DataFrame, start_after: int, order_by: str = "line_id", loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Numbered fact rows in the fact's column order, with the run that loads them and the month partition."""
     numbered = assign_surrogate_keys(resolved, [order_by], "order_line_sk", start_after)
-    return numbered.select(*FACT_ORDERS_COLUMNS, key_month_partition(F.col("date_sk")))
+    run = F.lit(None).cast("timestamp_ntz") if loaded_at is None else ts_literal(loaded_at)
+    return numbered.select(*FACT_ORDERS_COLUMNS, run.alias("loaded_at"), key_month_partition(F.col("date_sk")))
 
 
 def key_month_partition(date_sk: Column) -> Column:
@@ -141,9 +144,14 @@ def load_fact_orders(
     calendar: Calendar,
     mark: dt.datetime,
     lookback_days: int | None = None,
+    loaded_at: dt.datetime | None = None,
+    all_unseen: bool = False,
 ) -> DataFrame:
     """Append the unseen lines of orders after ``mark``; return the loaded batch.
 
+    ``loaded_at`` names the run on every row. With ``all_unseen`` the caller
+    warrants that no line is loaded yet, and the stored fact is not read.
+
     Nothing is published when any key fails to resolve: the call raises
     :class:`UnresolvedKeyError` and the table stays as it was.
     """
@@ -152,7 +160,7 @@ def load_fact_orders(
     window = orders_after(orders, mark, lookback_days)
     keyed = order_keys(window, dim_customer, dim_shipping, calendar)
     resolved = resolve_lines(lines, keyed, dim_book)
-    if stored is not None:
+    if stored is not None and not all_unseen:
         # A loaded line carries its order's date, so only the months of the
         # window can hold it; the partition filter skips all older folders.
         first_day = mark.date() - dt.timedelta(days=lookback_days or 0)
@@ -164,7 +172,8 @@ def load_fact_orders(
     resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_resolved(resolved, LINE_MARKERS, "fact_orders")
-        batch = fact_rows(resolved, store.newest_max("fact_orders", "order_line_sk") or 0)
+        batch = fact_rows(resolved, store.newest_max("fact_orders", "order_line_sk") or 0,
+                          loaded_at=loaded_at)
         version = store.stage("fact_orders", batch, partition_by=["order_month"])
         store.publish("fact_orders", version, "append")
     finally:
@@ -197,6 +206,13 @@ def rebuild_fact_orders(
     return written.select(*FACT_ORDERS_COLUMNS)
 
 
+def line_versions(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Each stored line with the run that loaded it and the customer version it was sold to."""
+    version = dim_customer.select("customer_sk", "customer_id", "address_id", "city")
+    return fact.join(version, "customer_sk").select(
+        "line_id", "order_id", "loaded_at", "customer_id", "address_id", "city", "total_revenue")
+
+
 # --------------------------------------------------------- lifecycle fact
 
 STAGE_COLUMNS = {

@@ -16,7 +16,6 @@ from martlet.plans.facts import (
     load_fact_order_history as upsert_fact_order_history,
     load_fact_orders as append_fact_orders,
     pivot_by_label as pivot_labels,
-    read_fact_orders,
     rebuild_fact_orders,
     stage_lifecycle,
 )
@@ -42,23 +41,26 @@ def load_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_load(store, mart, src, WATERMARK_SEED)
 
 
-def load_fact_orders_full(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Attempt a full rebuild over an incrementally loaded fact; return the fact after it.
+def rebuild_repaired(store: TableStore, mart: Mart, src: Sources) -> DataFrame:
+    """Rebuild the sales fact from every source line, repeats included.
 
-    When any line fails to resolve (a line without an order does), the
-    rebuild publishes nothing and the incrementally loaded fact is returned
-    unchanged.
+    Lines without an order fail the first attempt, which leaves the old fact
+    as it was; the rebuild is then made from the lines whose order exists.
     """
+    dims = (mart.dim_book, mart.dim_customer, mart.dim_shipping_method, mart.calendar())
+    try:
+        return rebuild_fact_orders(store, src.order_line, src.cust_order, *dims)
+    except UnresolvedKeyError:
+        repaired = src.order_line.join(src.cust_order.select("order_id"), "order_id", "left_semi")
+        return rebuild_fact_orders(store, repaired, src.cust_order, *dims)
+
+
+def load_fact_orders_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact after a full rebuild over an incrementally loaded one, with every repeated line."""
     mart, src = published_mart(spark, source_dir), Sources(spark, source_dir)
     store = scratch_store(spark, "fact")
     sales_load(store, mart, src, WATERMARK_SEED)
-    try:
-        return rebuild_fact_orders(
-            store, src.order_line, src.cust_order, mart.dim_book, mart.dim_customer,
-            mart.dim_shipping_method, mart.calendar(),
-        )
-    except UnresolvedKeyError:
-        return read_fact_orders(store)
+    return rebuild_repaired(store, mart, src)
 
 
 def stage_order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.plans.arrivals import keep_waiting, unseen_lines
 from martlet.plans.calendar import build_dim_date, span_for_orders
 from martlet.plans.cleaning import run_cleaning
 from martlet.plans.common import DEFAULT_AS_OF, WATERMARK_SEED, WATERMARK_TABLES, scratch_store
@@ -167,8 +168,10 @@ def refresh(
 
     def sales() -> None:
         # From the seed on: orders that arrive late, for any earlier day, load with the next run.
-        load_fact_orders(store, src.order_line, src.cust_order, dim_book, dim_customer, dim_shipping,
-                         calendar, WATERMARK_SEED)
+        lines = unseen_lines(store, src.order_line, src.cust_order)
+        load_fact_orders(store, lines, src.cust_order, dim_book, dim_customer, dim_shipping,
+                         calendar, WATERMARK_SEED, loaded_at=as_of, all_unseen=True)
+        keep_waiting(store, lines, src.cust_order)
         store.compact("fact_orders", MAX_FACT_SEGMENTS, partition_by=["order_month"])
 
     def lifecycle() -> None:
