@@ -33,9 +33,19 @@ def trim_blanks(value: Column) -> Column:
     return F.regexp_replace(value, _EDGE_BLANKS, "")
 
 
+def fold_case(value: Column) -> Column:
+    """Text with all case differences removed, so that 'STRASSE' and 'straße' agree.
+
+    Upper case spells out letters such as ß that lower case alone keeps. The
+    dotless i is no case of i, and sigma has one form wherever it stands.
+    """
+    kept = F.translate(F.lower(value), "ı", "\ue000")
+    return F.translate(F.lower(F.translate(F.upper(kept), "\ue000", "ı")), "ς", "σ")
+
+
 def email_key(email: Column) -> Column:
-    """Matching key of an e-mail: trimmed and lower-cased; NULL when empty."""
-    key = F.lower(trim_blanks(email))
+    """Matching key of an e-mail: trimmed and case-folded; NULL when empty."""
+    key = fold_case(trim_blanks(email))
     return F.when(key != F.lit(""), key)
 
 

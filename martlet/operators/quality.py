@@ -14,6 +14,17 @@ def null_profile(df: DataFrame, cols: list[str], prefix: str = "null_") -> DataF
     )
 
 
+class DeclaredLengthExceeded(ValueError):
+    """A text value is longer than its declared maximum length."""
+
+
+def require_lengths(df: DataFrame, limits: dict[str, int], what: str) -> None:
+    """Raise :class:`DeclaredLengthExceeded` if a text has more characters than its column is declared for."""
+    over = df.agg(*(F.count_if(F.length(c) > limit).alias(c) for c, limit in limits.items())).first().asDict()
+    if any(over.values()):
+        raise DeclaredLengthExceeded(f"{what}: values longer than declared: { {c: n for c, n in over.items() if n} }")
+
+
 def duplicate_groups(df: DataFrame, keys: list[str], count_col: str = "occurrences") -> DataFrame:
     """Key combinations that occur more than once; NULLs group together."""
     return (

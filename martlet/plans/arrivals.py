@@ -53,4 +53,4 @@ def keep_waiting(store: TableStore, unseen: DataFrame, orders: DataFrame) -> Non
     ids, waiting = unseen.select("line_id", "order_id"), store.read(WAITING)
     if waiting is not None:
         ids = ids.unionByName(waiting)
-    store.write(WAITING, ids.distinct().join(orders.select("order_id"), "order_id", "left_anti").select("line_id", "order_id"))
+    store.write(WAITING, ids.join(orders.select("order_id"), "order_id", "left_anti").select("line_id", "order_id").distinct())

@@ -137,25 +137,26 @@ def run_cleaning(
     """The cleaning job: back up, decide, write quarantine and clean log, check.
 
     The raw log is copied to a new backup before anything else. The decided
-    rows are computed once and kept while both outputs are written; the clean
-    log is published only after clean plus rejected rows are shown to equal
-    the input rows.
+    rows are computed once and kept while both outputs are written; both are
+    published only after clean plus rejected rows are shown to equal the input
+    rows.
     """
     backup = backup_table(
         history, f"{store.root}/backups/order_history/{as_of:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     )
     labelled = label_events(backup, orders, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantine = store.write("order_history_quarantine", rejected_rows(labelled, as_of))
-        clean_version = store.stage("order_history_clean", clean_rows(labelled))
-        staged = store.spark.read.parquet(store.version_path("order_history_clean", clean_version))
-        total, rejected, kept = backup.count(), quarantine.count(), staged.count()
+        versions = {"order_history_quarantine": store.stage("order_history_quarantine", rejected_rows(labelled, as_of)),
+                    "order_history_clean": store.stage("order_history_clean", clean_rows(labelled))}
+        rejected, kept = (store.read_segment(table, version).count() for table, version in versions.items())
+        total = backup.count()
         if rejected + kept != total:
             raise CleaningCheckFailed(
                 f"{kept} clean + {rejected} rejected rows != {total} input rows"
             )
-        store.publish("order_history_clean", clean_version)
-        clean = store.read("order_history_clean")
+        for table, version in versions.items():
+            store.publish(table, version)
+        quarantine, clean = (store.read(table) for table in versions)
     finally:
         labelled.unpersist()
     return clean, quarantine

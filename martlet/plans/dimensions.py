@@ -25,8 +25,8 @@ from martlet.functions.text import null_default
 from martlet.operators.dimensions import (
     classify_versioned, load_insert_only, load_scd1, load_scd2, load_scd2_single_version,
 )
-from martlet.operators.keys import assign_surrogate_keys
 from martlet.operators.lookups import lookup, require_resolved, split_matched
+from martlet.operators.quality import require_lengths
 from martlet.plans.common import DEFAULT_AS_OF, scratch_store
 from martlet.sources.reader import Sources
 from martlet.sources.schemas import DIM_CUSTOMER_COLUMNS
@@ -39,6 +39,9 @@ CUSTOMER_TYPE2 = ["street_number", "street_name", "city"]
 BOOK_TYPE1 = ["title", "isbn13", "num_pages", "publication_date"]
 ACTIVE = 1
 
+# Declared lengths, in characters, of the variant customer table's text columns.
+FLAGGED_CUSTOMER_LENGTHS = {"first_name": 255, "last_name": 255, "email": 255, "city": 100}
+
 
 def country_dimension(dim: DataFrame | None, country: DataFrame) -> DataFrame:
     rows = country.select("country_id", "country_name")
@@ -233,6 +236,29 @@ def write_customer(
         rows.unpersist()
 
 
+def write_flagged_customer(
+    store: TableStore, src: Sources, dim_country: DataFrame, as_of: dt.datetime
+) -> DataFrame:
+    """Load the variant customer dimension: active links only, its open versions flagged current.
+
+    Changes apply as in :func:`customer_dimension`. A text longer than its
+    column in this table, or an unknown country, fails the load before it writes.
+    """
+    rows = customer_rows(src.shopper, src.customer_address, src.address, dim_country, active_only=True).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        require_resolved(rows, ["_country_found"], "dim_customer_flagged country")
+        require_lengths(rows, FLAGGED_CUSTOMER_LENGTHS, "dim_customer_flagged")
+        old = store.read("dim_customer_flagged")
+        dim = load_scd2(None if old is None else old.drop("is_current"), rows.drop("_country_found"), CUSTOMER_KEYS,
+                        CUSTOMER_TYPE1, CUSTOMER_TYPE2, "customer_sk", as_of)
+        return store.write("dim_customer_flagged", dim.select(
+            "customer_sk", "customer_id", *CUSTOMER_TYPE1, "address_id", *CUSTOMER_TYPE2, "country_sk", "start_date",
+            "end_date", F.col("end_date").isNull().alias("is_current")))
+    finally:
+        rows.unpersist()
+
+
 def write_bridge(
     store: TableStore, src: Sources, dim_book: DataFrame, dim_author: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -289,13 +315,4 @@ def load_dim_customer_flagged(
 ) -> DataFrame:
     """Variant customer dimension: active links only, each row flagged current."""
     store, src = scratch_store(spark, "dim"), Sources(spark, source_dir)
-    rows = customer_rows(src.shopper, src.customer_address, src.address,
-                         write_country(store, src), active_only=True)
-    require_resolved(rows, ["_country_found"], "dim_customer_flagged country")
-    dim = assign_surrogate_keys(rows.drop("_country_found", "status_id"), CUSTOMER_KEYS, "customer_sk").select(
-        "customer_sk", "customer_id", *CUSTOMER_TYPE1, "address_id", *CUSTOMER_TYPE2, "country_sk",
-        F.lit(as_of.date()).alias("start_date"),
-        F.lit(None).cast("timestamp_ntz").alias("end_date"),
-        F.lit(True).alias("is_current"),
-    )
-    return store.write("dim_customer_flagged", dim)
+    return write_flagged_customer(store, src, write_country(store, src), as_of)

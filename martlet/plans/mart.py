@@ -40,9 +40,9 @@ from martlet.plans.dimensions import (
 from martlet.plans.facts import (
     Calendar, load_fact_order_history, load_fact_orders, stage_lifecycle,
 )
-from martlet.sources.reader import Sources
-from martlet.sources.schemas import FACT_ORDER_HISTORY_COLUMNS, FACT_ORDERS_COLUMNS
-from martlet.sources.store import TableStore
+from martlet.sources.reader import Sources, source_path
+from martlet.sources.schemas import FACT_ORDER_HISTORY_COLUMNS, FACT_ORDERS_COLUMNS, SOURCE_TABLES
+from martlet.sources.store import TableStore, files_state
 from martlet.sources.watermarks import advance_marks, read_mark, seed_marks
 
 # Tables a refresh publishes, in the order it writes them.
@@ -223,17 +223,23 @@ def table_counts(store: TableStore, tables: tuple[str, ...] = MART_TABLES) -> Da
     return out
 
 
-_PUBLISHED: dict[tuple[str, str, dt.datetime], str] = {}
+_PUBLISHED: dict[tuple, str] = {}
 _MARTS: dict[str, Mart] = {}
 
 
+def _mart_key(spark: SparkSession, source_dir: str, as_of: dt.datetime) -> tuple:
+    files = tuple(files_state(spark, source_path(source_dir, table)) for table in SOURCE_TABLES)
+    return spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of, files
+
+
 def published_mart(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Mart:
     """The mart refreshed from ``source_dir`` at ``as_of`` in this application.
 
     Reports read the published tables, as they would in production; the mart
-    is built by one refresh the first time it is asked for.
+    is built by one refresh the first time it is asked for, and again once the
+    source files have changed.
     """
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
+    key = _mart_key(spark, source_dir, as_of)
     root = _PUBLISHED.get(key)
     if root is not None and root in _MARTS:
         return _MARTS[root]
@@ -253,7 +259,7 @@ def refresh_mart(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFA
     """One run from an empty mart; the row count of each written table."""
     store = scratch_store(spark, "mart")
     refresh(store, Sources(spark, source_dir), as_of)
-    _PUBLISHED[(spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)] = store.root
+    _PUBLISHED[_mart_key(spark, source_dir, as_of)] = store.root
     return table_counts(store)
 
 

@@ -26,6 +26,7 @@ from martlet.plans.mart import Mart, published_mart
 from martlet.sources.store import TableStore
 
 UNKNOWN = "Unknown"
+EXACT_BUYERS = 2000
 ROLE_KEYS = (
     ("received", "order_received_sk"),
     ("pending", "pending_delivery_sk"),
@@ -323,13 +324,18 @@ def approx_buyers(fact: DataFrame, dim_customer: DataFrame, rsd: float = 0.01) -
     """Approximate distinct buying customers per customer country and order year.
 
     HyperLogLog sketches merge map-side, so no group is ever gathered whole;
-    ``rsd`` 0.01 keeps every estimate well inside 5% of the exact count.
+    ``rsd`` 0.01 keeps large estimates well inside 5% of the exact count. In a
+    small group one buyer too many is already more than that, so groups of up
+    to about ``EXACT_BUYERS`` are counted exactly.
     """
     pairs = fact.select("customer_sk", key_year("date_sk").alias("year")).distinct()
     placed = pairs.join(dim_customer.select("customer_sk", "customer_id", "country_sk"), "customer_sk")
-    return placed.groupBy("country_sk", "year").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_buyers")
-    )
+    group = ["country_sk", "year"]
+    estimates = placed.groupBy(*group).agg(F.approx_count_distinct("customer_id", rsd).alias("_estimate"))
+    small = estimates.where(F.col("_estimate") <= EXACT_BUYERS).select(*group)
+    exact = placed.join(small, group, "left_semi").groupBy(*group).agg(F.count_distinct("customer_id").alias("_exact"))
+    return estimates.join(exact, group, "left").select(
+        *group, F.coalesce("_exact", "_estimate").cast("double").alias("approx_buyers"))
 
 
 def monthly_summaries(fact: DataFrame, dim_customer: DataFrame) -> dict[str, DataFrame]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from martlet.functions.dates import ts_literal
 from martlet.functions.text import email_key, isbn_key, text_defect
 from martlet.operators.graph import connected_components
+from martlet.operators.quality import require_lengths
 from martlet.plans.common import DEFAULT_AS_OF, scratch_store
 from martlet.sources.reader import Sources, read_table, source_path
 from martlet.sources.schemas import DECLARED_LENGTHS, SOURCE_SCHEMAS, SOURCE_TABLES
@@ -65,10 +66,6 @@ FOREIGN_KEYS = (
 )
 
 
-class DeclaredLengthExceeded(ValueError):
-    """A text value is longer than its declared maximum length."""
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
@@ -124,18 +121,9 @@ def declared_length_report(src: Sources) -> DataFrame:
     return _union(parts)
 
 
-def enforce_declared_lengths(report: DataFrame) -> None:
-    """Fail a load that casts to the declared lengths when any value overflows."""
-    over = [r for r in report.where(F.col("over_limit") > 0).collect()]
-    if over:
-        detail = ", ".join(f"{r['table_name']}.{r['column_name']}: {r['over_limit']}" for r in over)
-        raise DeclaredLengthExceeded(f"values longer than declared: {detail}")
-
-
 def cast_to_declared(src: Sources, table: str) -> DataFrame:
     """A source table whose text columns are checked against their declared lengths."""
-    report = declared_length_report(src).where(F.col("table_name") == table)
-    enforce_declared_lengths(report)
+    require_lengths(src.table(table), {c: limit for t, c, limit in DECLARED_LENGTHS if t == table}, table)
     return src.table(table)
 
 

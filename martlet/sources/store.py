@@ -34,6 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def files_state(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, length and time of change of each file directly at or below ``path``."""
+    fs, hpath = _hadoop_fs(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found))
+
+
 def shared_root(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one mart under the session's checkpoint dir."""
     base = spark.conf.get("spark.checkpoint.dir", None)
