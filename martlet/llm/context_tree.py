@@ -7,9 +7,9 @@ the training texts. A text is coded as its lower-cased words, each followed by
 one byte: a blank, or the end mark after the last.
 
 The model is as large as the corpus makes it, so it is never sent around whole.
-Documents are dealt to blocks of a few megabytes; each block lists the byte
-sequences and words that it contains, and gets just their counts and code
-lengths back. Next to the model's score stands that of a unigram word model.
+Documents are dealt to blocks of a few megabytes and travel in compressed
+bundles; each block lists the byte sequences and words that it contains, and
+gets just their code lengths back. Next to the model's score stands that of a unigram word model.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from martlet.llm.words import U64, Words, text_slices
 DEPTH = 5                   # bytes of the longest context
 BLOCK_BYTES = 16 << 20      # text of one block
 MARK = 0xFF                 # before and after a text; never part of UTF-8
-GRAM, WORD = 0, 1           # kinds of counted items
-END_WORD = 0                # counted once for each text
+BUNDLE_BYTES = 16 << 20     # text that is bundled at once
+END_WORD = -1               # counted once for each text
+
+# Counted items are byte sequences, with codes from 0, and words, with codes below 0.
 
 
 def _coded(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -64,26 +66,49 @@ def _summed(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return code[starts], np.add.reduceat(n[order], starts)
 
 
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(block, texts): the rows of each block as one compressed Arrow stream."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        for part in text_slices(batch, "text", BUNDLE_BYTES):
+            block = part.column("block").to_numpy()
+            order = np.argsort(block, kind="stable")
+            rows = part.select(["doc_id", "text", "train"]).take(pa.array(order))
+            starts = _starts(block[order])
+            texts = []
+            for start, end in zip(starts, np.append(starts[1:], len(order))):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+                    writer.write_batch(rows.slice(start, end - start))
+                texts.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(block[order][starts]), pa.array(texts, pa.binary())], names=["block", "texts"])
+
+
+def _unbundled(block: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows of a block in slices of a bounded size."""
+    for texts in block.column("texts"):
+        for batch in pa.ipc.open_stream(texts.as_buffer()):
+            yield from text_slices(batch, "text")
+
+
+def _word_codes(words: Words) -> np.ndarray:
+    return (words.hashes() | U64(1 << 63)).view(np.int64)
+
+
 def _list_items(block: pa.Table) -> pa.Table:
-    """(block, kind, code, n): the items of a block and how often its training texts have them."""
-    found = {GRAM: [], WORD: [(np.array([END_WORD]), np.array([block.column("train").to_numpy().sum()], np.int64))]}
-    for batch in block.to_batches():
-        for part in text_slices(batch, "text"):
-            train = part.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
-            words = Words(part.column("text"), lower=True)
-            code, text = _coded(words)
-            marked = np.sort(code << 1 | train[text])  # a plain sort brings equal sequences together
-            starts = _starts(marked >> 1)
-            found[GRAM].append((marked[starts] >> 1, np.add.reduceat(marked & 1, starts)))
-            if len(words.text):
-                found[WORD].append(_summed(words.hashes().view(np.int64), train[words.text]))
-    number = block.column("block")[0].as_py()
-    out = []
-    for kind, parts in found.items():
-        code, n = _summed(*(np.concatenate(column) for column in zip(*parts)))
-        out.append(pa.table({"block": np.full(len(code), number, np.int64), "kind": np.full(len(code), kind, np.int32),
-                             "code": code, "n": n}))
-    return pa.concat_tables(out)
+    """(block, code, n): the items of a block and how often its training texts have them."""
+    found = []
+    for part in _unbundled(block):
+        train = part.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
+        words = Words(part.column("text"), lower=True)
+        code, text = _coded(words)
+        marked = np.sort(code << 1 | train[text])  # a plain sort brings equal sequences together
+        starts = _starts(marked >> 1)
+        found += [(marked[starts] >> 1, np.add.reduceat(marked & 1, starts)), (np.array([END_WORD]), np.array([train.sum()]))]
+        if len(words.text):
+            found.append(_summed(_word_codes(words), train[words.text]))
+    code, n = _summed(*(np.concatenate(column) for column in zip(*found)))
+    return pa.table({"block": np.full(len(code), block.column("block")[0].as_py(), np.int64), "code": code, "n": n})
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -186,7 +211,7 @@ class _Top:
 
 def _predict(top: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     def predict(grams: pa.Table) -> pa.Table:
-        """(code, n, value): log10 probability of each sequence's last byte after the others."""
+        """(code, value): log10 probability of each sequence's last byte after the others."""
         code = grams.column("code").to_numpy()
         levels = _subtree(code, grams.column("n").to_numpy())
         one = levels[-1].one()[levels[-1].which]
@@ -196,36 +221,38 @@ def _predict(top: np.ndarray) -> Callable[[pa.Table], pa.Table]:
         node, bit = _decisions(code & 255)
         for keys, (share, own) in (((code >> 8 & 255)[:, None] << 8 | node, top[1]), (node, top[0])):
             one = share[keys] * own[keys] + (1 - share[keys]) * one
-        return pa.table({"code": code, "n": grams.column("n"), "value": np.log10(np.where(bit == 1, one, 1 - one)).sum(1)})
+        return pa.table({"code": code, "value": np.log10(np.where(bit == 1, one, 1 - one)).sum(1)})
     return predict
 
 
-def _score(docs: pa.Table, items: pa.Table) -> pa.Table:
-    """Scores of a block's documents from the values of its items."""
-    kind, code, value, n = (items.column(c).to_numpy() for c in ("kind", "code", "value", "n"))
-    grams, terms = (rows[np.argsort(code[rows])] for rows in (np.flatnonzero(kind == k) for k in (GRAM, WORD)))
-    gram_code, gram_value = code[grams], value[grams]
-    term_code, term_value, known = code[terms], value[terms], n[terms] > 0
-    end = np.searchsorted(term_code, END_WORD)
-    out = []
-    for batch in docs.to_batches(max_chunksize=1 << 16):  # so that 16 bits hold the index of a text
-        for part in text_slices(batch, "text"):
-            words = Words(part.column("text"), lower=True)
-            rows = part.num_rows
-            sequence, text = _coded(words)
-            met = np.sort(sequence.view(U64) << U64(16) | text.view(U64))  # so that each sequence is looked up once
-            text, sequence = (met & U64(0xFFFF)).view(np.int64), (met >> U64(16)).view(np.int64)
-            starts = _starts(sequence)
-            each = gram_value[np.searchsorted(gram_code, sequence[starts])]
-            score = np.bincount(text, np.repeat(each, np.diff(starts, append=len(text))), rows)
-            different, which = np.unique(words.hashes().view(np.int64), return_inverse=True)
-            term = np.searchsorted(term_code, different)[which]
-            out.append(pa.table({
-                "doc_id": part.column("doc_id"), "n_tokens": np.diff(words.first).astype(np.int64) + 1,
-                "n_known": np.bincount(words.text, known[term], rows).astype(np.int64) + int(known[end]),
-                "base_score": np.bincount(words.text, term_value[term], rows) + term_value[end], "score": score,
-                "n_bytes": np.bincount(text, minlength=rows).astype(np.int64)}))
-    return pa.concat_tables(out)
+def _score(unseen: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """``unseen`` is the value of a word that no training text has."""
+    def score(docs: pa.Table, items: pa.Table) -> pa.Table:
+        """Scores of a block's documents from the values of its items."""
+        code, value = (items.column(c).to_numpy() for c in ("code", "value"))
+        order = np.argsort(code)
+        code, value = code[order], value[order]
+        known, end = value > unseen + 0.1, np.searchsorted(code, END_WORD)
+        out = []
+        for large in _unbundled(docs):
+            for part in pa.Table.from_batches([large]).to_batches(max_chunksize=1 << 16):  # so that 16 bits hold the index of a text
+                words = Words(part.column("text"), lower=True)
+                rows = part.num_rows
+                sequence, text = _coded(words)
+                met = np.sort(sequence.view(U64) << U64(16) | text.view(U64))  # so that each sequence is looked up once
+                text, sequence = (met & U64(0xFFFF)).view(np.int64), (met >> U64(16)).view(np.int64)
+                starts = _starts(sequence)
+                each = value[np.searchsorted(code, sequence[starts])]
+                total = np.bincount(text, np.repeat(each, np.diff(starts, append=len(text))), rows)
+                different, which = np.unique(_word_codes(words), return_inverse=True)
+                term = np.searchsorted(code, different)[which]
+                out.append(pa.table({
+                    "doc_id": part.column("doc_id"), "n_tokens": np.diff(words.first).astype(np.int64) + 1,
+                    "n_known": np.bincount(words.text, known[term], rows).astype(np.int64) + int(known[end]),
+                    "base_score": np.bincount(words.text, value[term], rows) + value[end], "score": total,
+                    "n_bytes": np.bincount(text, minlength=rows).astype(np.int64)}))
+        return pa.concat_tables(out)
+    return score
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -240,26 +267,27 @@ def score_texts(docs: DataFrame) -> DataFrame:
     blocks = size // BLOCK_BYTES + 4
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("train").cast("int").alias("train"),
                        F.pmod(F.xxhash64("doc_id", F.crc32("text")), F.lit(blocks)).alias("block"))
-    listed = saved(rows.groupBy("block").applyInArrow(_list_items, "block long, kind int, code long, n long"))
-    counts = saved(listed.groupBy("kind", "code").agg(F.sum("n").alias("n")))
-    tokens, distinct = counts.where(f"kind = {WORD} and n > 0").agg(
+    bundles = rows.mapInArrow(_bundle, "block long, texts binary")
+    listed = saved(bundles.groupBy("block").applyInArrow(_list_items, "block long, code long, n long"))
+    counts = saved(listed.groupBy("code").agg(F.sum("n").alias("n")))
+    tokens, distinct = counts.where("code < 0 and n > 0").agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
 
-    grams = counts.where(f"kind = {GRAM}").select("code", "n", F.expr("shiftright(code, 8) & 65535").alias("near"))
+    grams = counts.where("code >= 0").select("code", "n", F.expr("shiftright(code, 8) & 65535").alias("near"))
     below = grams.groupBy("near").applyInArrow(_weigh, "key long, mixed double").groupBy("key").agg(F.sum("mixed"))
     pairs = grams.groupBy(F.expr("code & 65535")).agg(F.sum("n"))
     if not counts.isEmpty():
         top = _Top(pairs.collect(), below.collect()).table
-        coded = grams.groupBy("near").applyInArrow(_predict(top), "code long, n long, value double")
+        coded = grams.groupBy("near").applyInArrow(_predict(top), "code long, value double")
     else:
-        coded = grams.select("code", "n", F.lit(0.0).alias("value"))
-    chance = F.log10((F.col("n") + 0.5) / F.lit(max(tokens, 0) + 0.5 * (distinct + 1)))
-    values = saved(coded.select(F.lit(GRAM).alias("kind"), "code", "n", "value")
-                   .unionByName(counts.where(f"kind = {WORD}").withColumn("value", chance)))
-    needed = listed.drop("n").join(values, ["kind", "code"])
-    scored = rows.groupBy("block").cogroup(
-        needed.select(*(F.col(c).alias(c) for c in ("block", "kind", "code", "n", "value"))).groupBy("block")).applyInArrow(
-        _score, "doc_id long, n_tokens long, n_known long, base_score double, score double, n_bytes long")
+        coded = grams.select("code", F.lit(0.0).alias("value"))
+    total = max(tokens, 0) + 0.5 * (distinct + 1)
+    chance = F.log10((F.col("n") + 0.5) / F.lit(total)).alias("value")
+    values = saved(coded.unionByName(counts.where("code < 0").select("code", chance)))
+    needed = listed.drop("n").join(values, "code")
+    scored = bundles.groupBy("block").cogroup(
+        needed.select(*(F.col(c).alias(c) for c in ("block", "code", "value"))).groupBy("block")).applyInArrow(
+        _score(float(np.log10(0.5 / total))), "doc_id long, n_tokens long, n_known long, base_score double, score double, n_bytes long")
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
