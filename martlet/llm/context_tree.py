@@ -28,6 +28,7 @@ DEPTH = 5                   # bytes of the longest context
 BLOCK_BYTES = 16 << 20      # text of one block
 MARK = 0xFF                 # before and after a text; never part of UTF-8
 BUNDLE_BYTES = 16 << 20     # text that is bundled at once
+PART = 1 << 16              # byte sequences that are weighed at once
 END_WORD = -1               # counted once for each text
 
 # Counted items are byte sequences, with codes from 0, and words, with codes below 0.
@@ -179,16 +180,48 @@ class _Level:
 
 
 def _subtree(code: np.ndarray, n: np.ndarray) -> list[_Level]:
-    """The levels of contexts of 2 to DEPTH bytes, shortest first; mixed from the longest up."""
-    levels = [_Level(code >> 8 & (1 << 8 * depth) - 1, code & 255, n) for depth in range(2, DEPTH + 1)]
-    for depth in range(DEPTH - 1, 1, -1):
-        levels[depth - 2].mix(levels[depth - 2].below(levels[depth - 1]))
+    """The levels of contexts of 3 to DEPTH bytes, shortest first; mixed from the longest up."""
+    levels = [_Level(code >> 8 & (1 << 8 * depth) - 1, code & 255, n) for depth in range(3, DEPTH + 1)]
+    for longer, level in zip(levels[:0:-1], levels[-2::-1]):
+        level.mix(level.below(longer))
     return levels
 
 
+def _parts(code: np.ndarray) -> list[np.ndarray]:
+    """Indexes of the sequences in parts of about PART, never dividing a context of three bytes."""
+    third = code >> 24 & 255
+    order = np.argsort(third, kind="stable")
+    starts = _starts(third[order])
+    return np.split(order, starts[np.flatnonzero(np.diff(starts // PART, prepend=0))])
+
+
+def _near(grams: pa.Table, predict: bool) -> tuple[_Level, np.ndarray]:
+    """The mixed level of the context of two bytes that all ``grams`` share.
+
+    With ``predict`` also each sequence's eight probabilities of a one, mixed over the contexts from two bytes on.
+    """
+    code, n = grams.column("code").to_numpy(), grams.column("n").to_numpy()
+    below, one = np.zeros(256), np.empty((len(code) if predict else 0, 8))
+    for part in _parts(code):
+        levels = _subtree(code[part], n[part])
+        below += np.bincount(levels[0].keys & 255, levels[0].mixed, 256)
+        if predict:
+            one[part] = levels[-1].one()[levels[-1].which]
+            for level in reversed(levels[:-1]):
+                share = level.own_share()[level.which]
+                one[part] = share * level.one()[level.which] + (1 - share) * one[part]
+    byte, which = np.unique(code & 255, return_inverse=True)
+    pair = _Level(np.full(len(byte), code[0] >> 8 & 0xFFFF), byte, np.bincount(which, n).astype(np.int64))
+    pair.mix(below[pair.keys & 255])
+    if predict:
+        share, own = (values[pair.which][which] for values in (pair.own_share(), pair.one()))
+        one = share * own + (1 - share) * one
+    return pair, one
+
+
 def _weigh(grams: pa.Table) -> pa.Table:
     """(key, mixed): log probability below each context of two bytes, summed by last byte and decision later."""
-    level = _subtree(grams.column("code").to_numpy(), grams.column("n").to_numpy())[0]
+    level, _ = _near(grams, predict=False)
     return pa.table({"key": level.keys & 0xFFFF, "mixed": level.mixed})
 
 
@@ -213,11 +246,7 @@ def _predict(top: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     def predict(grams: pa.Table) -> pa.Table:
         """(code, value): log10 probability of each sequence's last byte after the others."""
         code = grams.column("code").to_numpy()
-        levels = _subtree(code, grams.column("n").to_numpy())
-        one = levels[-1].one()[levels[-1].which]
-        for level in reversed(levels[:-1]):
-            share = level.own_share()[level.which]
-            one = share * level.one()[level.which] + (1 - share) * one
+        _, one = _near(grams, predict=True)
         node, bit = _decisions(code & 255)
         for keys, (share, own) in (((code >> 8 & 255)[:, None] << 8 | node, top[1]), (node, top[0])):
             one = share[keys] * own[keys] + (1 - share[keys]) * one
