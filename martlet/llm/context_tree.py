@@ -28,6 +28,7 @@ DEPTH = 5                   # bytes of the longest context
 BLOCK_BYTES = 16 << 20      # text of one block
 MARK = 0xFF                 # before and after a text; never part of UTF-8
 BUNDLE_BYTES = 16 << 20     # text that is bundled at once
+SLICE = 1 << 19             # text that is coded at once
 PART = 1 << 16              # byte sequences that are weighed at once
 END_WORD = -1               # counted once for each text
 
@@ -89,7 +90,7 @@ def _unbundled(block: pa.Table) -> Iterator[pa.RecordBatch]:
     """The rows of a block in slices of a bounded size."""
     for texts in block.column("texts"):
         for batch in pa.ipc.open_stream(texts.as_buffer()):
-            yield from text_slices(batch, "text")
+            yield from text_slices(batch, "text", SLICE)
 
 
 def _word_codes(words: Words) -> np.ndarray:
