@@ -72,20 +72,6 @@ def load_scd1(
     return updated.unionByName(added.select(*dim.columns))
 
 
-def scd1_changes(
-    dim: DataFrame, source: DataFrame, keys: list[str], tracked: list[str]
-) -> DataFrame:
-    """Label source rows 'new', 'changed' or 'unchanged' against the dimension."""
-    old = dim.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in tracked], F.lit(True).alias("_exists"))
-    joined = source.join(old, keys, "left")
-    return joined.select(
-        *source.columns,
-        F.when(F.col("_exists").isNull(), F.lit("new"))
-        .when(any_differs(tracked, "_old_"), F.lit("changed"))
-        .otherwise(F.lit("unchanged")).alias("change"),
-    )
-
-
 def classify_versioned(
     dim: DataFrame,
     source: DataFrame,

@@ -90,6 +90,24 @@ def assign_surrogate_keys(
     )
 
 
+def rank_with_total(df: DataFrame, order_by: list[str], value: str, rank_col: str, before_col: str) -> DataFrame:
+    """Add the rank of each row by ``order_by``, from 1, and the sum of ``value`` over all better ranks.
+
+    Like :func:`assign_surrogate_keys` it works range by range; only one row for each range is brought together.
+    """
+    with_range = _with_range(df, order_by[0], _boundaries(df, order_by[0], _range_count(df)))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = with_range.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_ranks"),
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_total"))
+    inside = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    before = F.coalesce(F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = with_range.withColumns({"_pos": F.row_number().over(inside), "_before": before})
+    return ranked.join(F.broadcast(offsets), "_range").select(
+        *df.columns, (F.col("_ranks") + F.col("_pos")).cast("long").alias(rank_col),
+        (F.col("_total") + F.col("_before")).alias(before_col))
+
+
 def max_key(df: DataFrame | None, sk_col: str) -> int:
     """Highest surrogate key held by a table (0 when empty or absent)."""
     if df is None:

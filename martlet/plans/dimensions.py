@@ -26,7 +26,7 @@ from martlet.operators.dimensions import (
     classify_versioned, load_insert_only, load_scd1, load_scd2, load_scd2_single_version,
 )
 from martlet.operators.lookups import lookup, require_resolved, split_matched
-from martlet.operators.quality import require_lengths
+from martlet.operators.transforms import convert_types
 from martlet.plans.common import DEFAULT_AS_OF, scratch_store
 from martlet.sources.reader import Sources
 from martlet.sources.schemas import DIM_CUSTOMER_COLUMNS
@@ -248,9 +248,9 @@ def write_flagged_customer(
         StorageLevel.MEMORY_AND_DISK)
     try:
         require_resolved(rows, ["_country_found"], "dim_customer_flagged country")
-        require_lengths(rows, FLAGGED_CUSTOMER_LENGTHS, "dim_customer_flagged")
+        checked = convert_types(rows.drop("_country_found"), {}, FLAGGED_CUSTOMER_LENGTHS)
         old = store.read("dim_customer_flagged")
-        dim = load_scd2(None if old is None else old.drop("is_current"), rows.drop("_country_found"), CUSTOMER_KEYS,
+        dim = load_scd2(None if old is None else old.drop("is_current"), checked, CUSTOMER_KEYS,
                         CUSTOMER_TYPE1, CUSTOMER_TYPE2, "customer_sk", as_of)
         return store.write("dim_customer_flagged", dim.select(
             "customer_sk", "customer_id", *CUSTOMER_TYPE1, "address_id", *CUSTOMER_TYPE2, "country_sk", "start_date",

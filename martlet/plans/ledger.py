@@ -28,6 +28,11 @@ RULES = (
 )
 
 
+def cleaning_rule(reason: str) -> Column:
+    """The number of the cleaning rule that a column of reject reasons states."""
+    return F.coalesce(*(F.when(F.col(reason).startswith(text), n) for n, text in enumerate(RULES, 1)))
+
+
 class RowsUnaccounted(RuntimeError):
     """Source rows and mart rows do not add up."""
 
@@ -53,7 +58,7 @@ def row_outcomes(src: Sources, mart: Mart) -> DataFrame:
     else follows from the sources. Copies are counted before they meet another table.
     """
     one = F.count(F.lit(1)).alias("n")
-    rule = F.coalesce(*(F.when(F.col("reject_reason").startswith(reason), f"rule {n}") for n, reason in enumerate(RULES, 1)))
+    rule = F.concat(F.lit("rule "), cleaning_rule("reject_reason").cast("string"))
     rejected = mart.order_history_quarantine.groupBy(rule.alias("outcome")).agg(one)
     others = src.order_history.agg(one).unionByName(rejected.select((-F.col("n")).alias("n"))).agg(F.sum("n").alias("n"))
     events = rejected.unionByName(others.select(F.lit(LOADED).alias("outcome"), "n"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from martlet.functions.dates import ts_literal
 from martlet.functions.text import email_key, isbn_key, text_defect
 from martlet.operators.graph import connected_components
-from martlet.operators.quality import require_lengths
+from martlet.operators.transforms import convert_types
 from martlet.plans.common import DEFAULT_AS_OF, scratch_store
 from martlet.sources.reader import Sources, read_table, source_path
 from martlet.sources.schemas import DECLARED_LENGTHS, SOURCE_SCHEMAS, SOURCE_TABLES
@@ -123,8 +123,7 @@ def declared_length_report(src: Sources) -> DataFrame:
 
 def cast_to_declared(src: Sources, table: str) -> DataFrame:
     """A source table whose text columns are checked against their declared lengths."""
-    require_lengths(src.table(table), {c: limit for t, c, limit in DECLARED_LENGTHS if t == table}, table)
-    return src.table(table)
+    return convert_types(src.table(table), {}, {c: limit for t, c, limit in DECLARED_LENGTHS if t == table})
 
 
 def shopper_email_groups(shopper: DataFrame) -> DataFrame:

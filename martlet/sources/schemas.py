@@ -75,6 +75,11 @@ QUARANTINE_SCHEMA = _schema(
 
 WATERMARK_SCHEMA = _schema(("table_name", _S), ("last_load_date", _TS))
 
+CORRECTION_SCHEMA = _schema(
+    ("line_id", _L), ("order_id", _L), ("book_sk", _L), ("customer_sk", _L), ("shipping_sk", _L), ("date_sk", _I),
+    ("change", _S), ("quantity_change", _I), ("revenue_change", T.DecimalType(16, 2)), ("corrected_at", _TS),
+)
+
 FACT_ORDERS_COLUMNS = (
     "order_line_sk", "order_id", "line_id", "book_sk", "customer_sk", "shipping_sk",
     "date_sk", "price", "quantity", "total_revenue",

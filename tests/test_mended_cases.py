@@ -8,7 +8,7 @@ import pytest
 
 import bookshop as shop
 from martlet.functions.text import email_key, fold_case
-from martlet.operators.quality import DeclaredLengthExceeded
+from martlet.operators.transforms import ConversionError
 from martlet.plans import cleaning
 from martlet.plans.dimensions import write_country, write_flagged_customer
 from martlet.plans.mart import published_mart
@@ -28,7 +28,7 @@ def test_flagged_customers_over_two_loads(spark, tmp_path):
     changes = {"shopper": [(1, "Kim", "Berg-Moe", "kim@example.org"), *shop.TABLES["shopper"][1:]],
                "address": [(1, "1", "Main", "Oslo", 10), *shop.TABLES["address"][1:]],
                "customer_address": [*shop.TABLES["customer_address"], (2, 1, 1)]}
-    with pytest.raises(DeclaredLengthExceeded, match="city"):
+    with pytest.raises(ConversionError, match="city"):
         write_flagged_customer(store, shop.sources(spark, **changes | {"address": [(1, "1", "Main", "x" * 101, 10)]}), country, T2)
     assert store.read("dim_customer_flagged").count() == 3
     dim = write_flagged_customer(store, shop.sources(spark, **changes), country, T2)

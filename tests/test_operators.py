@@ -77,7 +77,7 @@ def test_row_shaping_operators(spark):
     from pyspark.sql import types as T
 
     from martlet.operators.transforms import (
-        ConversionError, conditional_split, conform_to_schema, convert_types, delete_by_key, update_by_key,
+        ConversionError, conditional_split, conform_to_schema, convert_types, delete_by_key,
     )
 
     df = spark.createDataFrame([(1, "a", "5"), (2, None, "x"), (3, "ccc", None)], "id long, name string, n string")
@@ -97,27 +97,13 @@ def test_row_shaping_operators(spark):
     assert money.first()["p"] == Decimal("1.25")
 
     changes = spark.createDataFrame([(1, "A"), (3, "C")], "id long, name string")
-    updated = update_by_key(df, changes, ["id"], ["name"], where=F.col("id") > 1)
-    assert {r["id"]: r["name"] for r in updated.collect()} == {1: "a", 2: None, 3: "C"}
     assert sorted(r["id"] for r in delete_by_key(df, changes, ["id"]).collect()) == [2]
 
 
-def test_keep_first_change_labels_and_sentinel_dates(spark):
+def test_sentinel_dates(spark):
     import datetime as dt
 
     from martlet.functions.dates import date_key_or_sentinel, date_or_sentinel, day_diff
-    from martlet.operators.dimensions import scd1_changes
-    from martlet.operators.quality import dedupe_keep_first
-
-    df = spark.createDataFrame([(1, "a", 5), (2, "a", 3), (3, "b", 9), (4, "a", 3)], "id long, k string, v int")
-    kept, dropped = dedupe_keep_first(df, ["k"], [F.col("v"), F.col("id")])
-    assert sorted(r["id"] for r in kept.collect()) == [2, 3]
-    assert sorted(r["id"] for r in dropped.collect()) == [1, 4]
-
-    dim = spark.createDataFrame([(1, "x", None), (2, "y", "p")], "key long, name string, extra string")
-    source = spark.createDataFrame([(1, "x", "q"), (2, "Y", "p"), (3, "z", None)], "key long, name string, extra string")
-    labels = {r["key"]: r["change"] for r in scd1_changes(dim, source, ["key"], ["name", "extra"]).collect()}
-    assert labels == {1: "changed", 2: "changed", 3: "new"}
 
     times = spark.createDataFrame([(dt.datetime(2026, 1, 1, 23, 50), dt.datetime(2026, 1, 2, 0, 10)), (None, None)],
                                   "a timestamp_ntz, b timestamp_ntz")

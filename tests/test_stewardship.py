@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlet.functions.text import email_key, isbn_key
-from martlet.operators.quality import DeclaredLengthExceeded
+from martlet.operators.transforms import ConversionError
 from martlet.plans import stewardship
 from martlet.sources.reader import SchemaMismatch, Sources
 
@@ -18,7 +18,7 @@ def test_casting_to_declared_lengths_fails_on_overflow(spark, small):
     src = Sources(spark, small)
     report = {r["column_name"]: r["over_limit"] for r in stewardship.declared_length_report(src).collect()}
     assert report["isbn13"] > 0
-    with pytest.raises(DeclaredLengthExceeded):
+    with pytest.raises(ConversionError):
         stewardship.cast_to_declared(src, "book")
     assert stewardship.cast_to_declared(src, "country").count() > 0
 

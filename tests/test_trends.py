@@ -59,3 +59,14 @@ def test_calendar_holds_the_sentinel_day_once(spark):
     weeks = {r["date_sk"]: (r["day_of_week"], r["week_of_year"], r["week_of_month"]) for r in short.collect()}
     assert weeks[20230101] == (1, 1, 1) and weeks[20230107] == (7, 1, 1) and weeks[20230108] == (1, 2, 2)
     assert weeks[20240106] == (7, 1, 1) and weeks[20240107] == (1, 2, 2)
+
+
+def test_revenue_classes(spark, bookshop):
+    found = trends.revenue_classes(bookshop.fact_orders, bookshop.dim_book).orderBy("rank").collect()
+    # Of 137 in all, 80% is 109.60 and 95% is 130.15; a book's class depends on what the better ones hold.
+    assert [(r["book_id"], r["revenue"], r["rank"], r["revenue_class"]) for r in found] == [
+        (2, D(60), 1, "A"), (1, D(50), 2, "A"), (3, D(20), 3, "B"), (4, D(7), 4, "B")]
+    assert [r["cumulative_share"] for r in found] == [60 / 137, 110 / 137, 130 / 137, 1.0]
+    unsold = trends.revenue_classes(bookshop.fact_orders.where("false"), bookshop.dim_book).collect()
+    assert [(r["rank"], r["cumulative_share"], r["revenue_class"]) for r in sorted(unsold, key=lambda r: r["book_id"])] == [
+        (n, None, "C") for n in range(1, 5)]
