@@ -1,16 +1,14 @@
 """Remove long passages that repeat across documents.
 
-Every 50 consecutive words are the beginning of one suffix of the corpus. The
-suffixes are sorted into prefix trees that are held as tables, cut off at 50
-words, with one row for each node and the smallest document below it:
-
-* A ten-word prefix, the one with the smallest hash among those inside the 50
-  words, splits the suffixes into groups. Neighbouring suffixes mostly share
-  it, so a stretch of about twenty suffixes moves as a single row.
-* Within a group, stretches that agree in all their words form one node that is
-  deeper than 50 words. All its documents but the smallest hold a repeat.
-* Only groups that still branch, at the edges of repeats, are split further,
-  by the first 50 words of each suffix.
+A passage repeats if its 50 words also stand in a document with a smaller id.
+Windows of 50 words are compared by fingerprints, in two steps:
+
+* The ten-word run with the smallest hash inside a window groups the windows.
+  Neighbouring windows mostly share it, so a stretch of about twenty windows
+  moves as a single row. Stretches of a group that agree in all their words
+  repeat as a whole: all their documents but the smallest hold a repeat.
+* Only groups whose stretches differ, at the edges of repeats, are compared
+  again, window by window.
 
 The text itself is only exchanged to look up these edges and to cut the
 repeats. Partial minima are combined before each exchange, so a passage may
