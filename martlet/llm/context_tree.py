@@ -29,6 +29,7 @@ BLOCK_BYTES = 16 << 20      # text of one block
 MARK = 0xFF                 # before and after a text; never part of UTF-8
 BUNDLE_BYTES = 16 << 20     # text that is bundled at once
 SLICE = 1 << 19             # text that is coded at once
+MERGED = 1 << 21            # listed items that are merged before more are listed
 PART = 1 << 16              # byte sequences that are weighed at once
 END_WORD = -1               # counted once for each text
 
@@ -101,6 +102,8 @@ def _list_items(block: pa.Table) -> pa.Table:
     """(block, code, n): the items of a block and how often its training texts have them."""
     found = []
     for part in _unbundled(block):
+        if sum(len(code) for code, _ in found) > MERGED:
+            found = [_summed(*(np.concatenate(column) for column in zip(*found)))]
         train = part.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
         words = Words(part.column("text"), lower=True)
         code, text = _coded(words)
@@ -196,10 +199,10 @@ def _parts(code: np.ndarray) -> list[np.ndarray]:
     return np.split(order, starts[np.flatnonzero(np.diff(starts // PART, prepend=0))])
 
 
-def _near(grams: pa.Table, predict: bool) -> tuple[_Level, np.ndarray]:
-    """The mixed level of the context of two bytes that all ``grams`` share.
+def _near(grams: pa.Table, predict: bool) -> tuple[_Level, np.ndarray, np.ndarray]:
+    """The mixed level of the context of two bytes that all ``grams`` share, and each sequence's place in it.
 
-    With ``predict`` also each sequence's eight probabilities of a one, mixed over the contexts from two bytes on.
+    With ``predict`` also each sequence's eight probabilities of a one, mixed over the contexts from three bytes on.
     """
     code, n = grams.column("code").to_numpy(), grams.column("n").to_numpy()
     below, one = np.zeros(256), np.empty((len(code) if predict else 0, 8))
@@ -207,22 +210,20 @@ def _near(grams: pa.Table, predict: bool) -> tuple[_Level, np.ndarray]:
         levels = _subtree(code[part], n[part])
         below += np.bincount(levels[0].keys & 255, levels[0].mixed, 256)
         if predict:
-            one[part] = levels[-1].one()[levels[-1].which]
+            deep = levels[-1].one()[levels[-1].which]
             for level in reversed(levels[:-1]):
                 share = level.own_share()[level.which]
-                one[part] = share * level.one()[level.which] + (1 - share) * one[part]
+                deep = share * level.one()[level.which] + (1 - share) * deep
+            one[part] = deep
     byte, which = np.unique(code & 255, return_inverse=True)
     pair = _Level(np.full(len(byte), code[0] >> 8 & 0xFFFF), byte, np.bincount(which, n).astype(np.int64))
     pair.mix(below[pair.keys & 255])
-    if predict:
-        share, own = (values[pair.which][which] for values in (pair.own_share(), pair.one()))
-        one = share * own + (1 - share) * one
-    return pair, one
+    return pair, which, one
 
 
 def _weigh(grams: pa.Table) -> pa.Table:
     """(key, mixed): log probability below each context of two bytes, summed by last byte and decision later."""
-    level, _ = _near(grams, predict=False)
+    level, _, _ = _near(grams, predict=False)
     return pa.table({"key": level.keys & 0xFFFF, "mixed": level.mixed})
 
 
@@ -247,11 +248,18 @@ def _predict(top: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     def predict(grams: pa.Table) -> pa.Table:
         """(code, value): log10 probability of each sequence's last byte after the others."""
         code = grams.column("code").to_numpy()
-        _, one = _near(grams, predict=True)
-        node, bit = _decisions(code & 255)
-        for keys, (share, own) in (((code >> 8 & 255)[:, None] << 8 | node, top[1]), (node, top[0])):
-            one = share[keys] * own[keys] + (1 - share[keys]) * one
-        return pa.table({"code": code, "value": np.log10(np.where(bit == 1, one, 1 - one)).sum(1)})
+        pair, which, deep = _near(grams, predict=True)
+        pair_share, pair_own = pair.own_share()[pair.which], pair.one()[pair.which]
+        value = np.empty(len(code))
+        for start in range(0, len(code), PART):
+            part = slice(start, start + PART)
+            share, own, one = pair_share[which[part]], pair_own[which[part]], deep[part]
+            one = share * own + (1 - share) * one
+            node, bit = _decisions(code[part] & 255)
+            for keys, (share, own) in (((code[part] >> 8 & 255)[:, None] << 8 | node, top[1]), (node, top[0])):
+                one = share[keys] * own[keys] + (1 - share[keys]) * one
+            value[part] = np.log10(np.where(bit == 1, one, 1 - one)).sum(1)
+        return pa.table({"code": code, "value": value})
     return predict
 
 
