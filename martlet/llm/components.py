@@ -4,12 +4,27 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.tables import saved
 
 
+def roots_within(n: int, a: np.ndarray, b: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
+    """For n nodes of one task linked by (a, b), the smallest node of each one's component."""
+    roots = np.arange(n) if roots is None else roots
+    while True:
+        x, y = roots[a], roots[b]
+        apart = x != y
+        if not apart.any():
+            return roots
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(roots, np.maximum(x, y), np.minimum(x, y))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+
+
 def _to_roots(parents: DataFrame) -> DataFrame:
     """(node, parent) with every parent replaced by the end of its chain; chains halve in each round."""
     while True:

@@ -21,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.components import connected
+from martlet.llm.components import connected, roots_within
 from martlet.llm.tables import read_table, saved
 from martlet.llm.words import U64, Words, mix, run_hashes, text_slices
 
@@ -35,6 +35,7 @@ RECALL = 0.999        # of pairs at the lowest wanted similarity
 SMALL = 64            # groups up to this size are compared after two splits, larger ones after three
 BINS = 128            # bytes of a sketch
 BLOCK = 500           # sets of one cluster or group compared in one task with as many others
+FULL = 1_000          # shingles from which on a set counts as more than one when a cluster is cut into blocks
 _TOKEN_BITS = 44
 
 
@@ -120,20 +121,6 @@ def _describe(runs: int):
     return describe
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
-    """For n nodes linked by (a, b), the smallest node of each one's component."""
-    roots = np.arange(n) if roots is None else roots
-    while True:
-        x, y = roots[a], roots[b]
-        apart = x != y
-        if not apart.any():
-            return roots
-        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
-        np.minimum.at(roots, np.maximum(x, y), np.minimum(x, y))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-
-
 def _similar_sketches(table: pa.Table) -> pa.Table:
     """(a, b): links that join the sets of each group whose sketches agree well enough."""
     key = np.rec.fromarrays([table.column(c).to_numpy() for c in ("path", "low", "high")])
@@ -152,7 +139,7 @@ def _similar_sketches(table: pa.Table) -> pa.Table:
             x, y = sketch[some], sketch[some + step]
             filled = np.maximum(((x | y) > 0).sum(1), 1)
             near = ((x == y) & (x > 0)).sum(1) / filled >= SIMILARITY - 1.6 / np.sqrt(filled)
-            roots = _roots(len(nodes), node[some[near]], node[some[near] + step], roots)
+            roots = roots_within(len(nodes), node[some[near]], node[some[near] + step], roots)
         step += 1
     linked = np.flatnonzero(roots != np.arange(len(nodes))) if roots is not None else np.empty(0, int)
     return pa.table({"a": nodes[roots[linked]] if len(linked) else pa.array([], pa.int64()),
@@ -193,18 +180,21 @@ def _count_links(table: pa.Table) -> pa.Table:
             near &= own[a:b, None] != own[a:b]
         links[a:b] = near @ copies[a:b]
         x, y = np.nonzero(near)
-        roots[a:b] = ids[a:b][_roots(b - a, x, y)]
+        roots[a:b] = ids[a:b][roots_within(b - a, x, y)]
     return pa.table({"doc_id": ids, "root": roots, "n_links": links})
 
 
-def _in_blocks(rows: DataFrame, key: str, size: str, rows_per_task: int) -> DataFrame:
-    """Rows of each ``key`` dealt to pairs of blocks (low, high), and to ``part``, which tasks take together."""
+def _in_blocks(rows: DataFrame, key: str, size: str, rows_per_task: int, weight: Column | int = 1) -> DataFrame:
+    """Rows of each ``key`` dealt to pairs of blocks (low, high), and to ``part``, which tasks take together.
+
+    size: the weight of all rows of the key; weight: as how many rows one counts.
+    """
     blocks = F.ceil(F.col(size) / BLOCK).cast("int")
     dealt = (rows.withColumn("_blocks", blocks)
              .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .withColumn("low", F.least("own", "_other")).withColumn("high", F.greatest("own", "_other")))
-    parts = max(1, (rows.agg(F.sum(blocks.cast("long"))).first()[0] or 0) // rows_per_task)  # each row goes to all blocks
+    parts = max(1, int(rows.agg(F.sum(blocks * weight)).first()[0] or 0) // rows_per_task)  # each row goes to all blocks
     return dealt.withColumn("part", F.pmod(F.xxhash64(key, "low", "high"), F.lit(parts))).drop("_blocks", "_other", size)
 
 
@@ -231,10 +221,11 @@ def find_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     sketched = _in_blocks(met, "path", "n", 20_000).join(leaders.select("doc_id", "sketch"), "doc_id")
     likely = saved(sketched.groupBy("part").applyInArrow(_similar_sketches, "a long, b long"))
     clusters = connected(likely).withColumnRenamed("component", "cluster").withColumnRenamed("node", "doc_id")
-    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    members = saved(clusters.join(sizes, "cluster").join(distinct.select(F.col("first").alias("doc_id"), "copies"), "doc_id"))
+    clusters = saved(clusters.join(distinct.select(
+        F.col("first").alias("doc_id"), "copies", F.greatest(F.lit(1.0), F.col("size") / FULL).alias("weight")), "doc_id"))
+    members = saved(clusters.join(clusters.groupBy("cluster").agg(F.sum("weight").alias("n")), "cluster"))
     texts = saved(rows.join(members.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    counted = saved(_in_blocks(members, "cluster", "n", 500).join(texts, "doc_id").groupBy("part").applyInArrow(
+    counted = saved(_in_blocks(members, "cluster", "n", 500, F.col("weight")).join(texts, "doc_id").groupBy("part").applyInArrow(
         _count_links, "doc_id long, root long, n_links long"))
 
     groups = connected(counted.where("root != doc_id").select(F.col("root").alias("a"), F.col("doc_id").alias("b")))
