@@ -154,7 +154,7 @@ def repeat_sampled(sampled: DataFrame) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its calibrated sampling probability and how often it stands in the sample."""
-    found = sample_to_targets(read_table(spark, folder, "documents"))
+    found = sample_to_targets(read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang"))
     return found.select(
         "doc_id", "source", "lang", F.col("_topic").alias("topic"), F.col("_tokens").alias("tokens"),
         F.col("_weight").alias("weight"), F.col("_probability").alias("probability"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,3 +32,13 @@ def saved(df: DataFrame) -> DataFrame:
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether crc32 of the id's text falls in ``fold`` of ``folds``; a null id counts as an empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds == fold
+
+
+def with_safe_names(docs: DataFrame, known: tuple[str, ...], operate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``operate(docs)``, which returns all columns of ``docs``, whatever the columns are called that it does not know.
+
+    Those have other names meanwhile, so that dots in a name or a name that
+    ``operate`` uses itself do no harm.
+    """
+    safe = [c if c in known else f"column_{i}" for i, c in enumerate(docs.columns)]
+    return operate(docs.toDF(*safe)).select(*safe).toDF(*docs.columns)

@@ -129,6 +129,38 @@ def test_near_vectors_find_links_and_skip_odd_vectors(spark):
     assert vector_dedup.find_near_vectors(table.where("false")).count() == 0
 
 
+def test_crowded_cells_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 30)
+    draw = np.random.default_rng(4)
+    centres = draw.standard_normal((40, 8))
+    near = np.concatenate([centres, centres[:1] + draw.normal(0, 0.2, (150, 8)), centres[1:20].repeat(3, 0) + draw.normal(0, 0.1, (57, 8))])
+    x = np.concatenate([near, near[:50]])
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.93
+    component = np.arange(len(x))
+    while (smaller := np.where(linked, component, len(x)).min(1)).tolist() != component.tolist():
+        component = smaller
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>, label int").repartition(3)
+    found = {r["vec_id"]: r for r in vector_dedup.find_near_vectors(table).collect()}
+    wanted = linked.sum(1) - 1
+    assert sum(r["n_links"] for r in found.values()) >= 0.97 * wanted.sum()
+    assert all(r["n_links"] <= wanted[i] for i, r in found.items())
+    assert np.mean([r["component_id"] == component[i] for i, r in found.items()]) >= 0.97
+    assert all(r["kept"] == (r["component_id"] == i) for i, r in found.items())
+
+
+def test_larger_codebooks_pay_in_larger_tables():
+    x = np.random.default_rng(2).standard_normal((4000, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    few, many = (vector_dedup.fit_index(x, crowd) for crowd in (1e3, 1e7))
+    assert many.cells > few.cells
+    cells = many.nearest_cells(x[:4])
+    first, second = many._distances(x[:4])
+    away = (first[:, :, None] + second[:, None, :]).reshape(4, -1)
+    assert np.allclose(np.take_along_axis(away, cells, 1), np.sort(away, 1)[:, :many.visits])
+
+
 def test_components_reach_the_smallest_node(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 70), (70, 80)], "a long, b long")
     assert {r[0]: r[1] for r in connected(chain).collect()} == {i: 0 for i in range(41)} | {70: 70, 80: 70, 90: 70}
@@ -253,5 +285,22 @@ def test_pipeline_stages_keep_columns_and_drop_copies(spark, docs, none, tmp_pat
         kept = stage(spark, table, str(tmp_path))
         assert kept.columns == table.columns
         table = spark.createDataFrame(kept.collect(), kept.schema)
-    assert 0 < table.count() < docs.count()
+    assert 0 < table.select("doc_id").distinct().count() < docs.count() - 5  # mixing repeats documents
     assert corpus_pipeline.STAGES[-1][1](spark, table, str(tmp_path)).count() > 0
+
+
+def test_stages_pass_columns_of_any_name_and_empty_tables(spark, docs, none):
+    names = ["a.b", "_lang_pred", "_copy", "_tokens", "_source", "_repeats", "_sha256", "Column_1"]
+    for rows in (docs, none):
+        for _, stage in corpus_pipeline.STAGES[:4]:
+            extra = rows.withColumns({f"x{i}": F.col("doc_id") + i for i in range(len(names))}).toDF(*rows.columns, *names)
+            found = stage(spark, extra, "")
+            assert found.columns == extra.columns
+            for row in found.collect():
+                assert list(row)[-len(names):] == [row["doc_id"] + i for i in range(len(names))]
+
+
+def test_missing_languages_are_filled_in(spark, docs):
+    given = {r["doc_id"]: r["lang"] for r in docs.collect()}
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_languages(spark, docs, "").collect()}
+    assert all(lang == (given[i] or lang) and lang for i, lang in found.items())
