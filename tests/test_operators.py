@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from martlet.operators import keys
 from martlet.operators.graph import connected_components
 from martlet.operators.keys import assign_surrogate_keys
 
@@ -36,6 +37,15 @@ def test_keys_do_not_depend_on_partitioning(spark):
     assert one == many
 
 
+def test_no_task_numbers_more_rows_than_a_range_holds(spark, monkeypatch):
+    monkeypatch.setattr(keys, "RANGE_ROWS", 1000)
+    df = spark.range(0, 40_000).select(((F.col("id") * 7919) % 100_003).alias("k"))
+    numbered = assign_surrogate_keys(df, ["k"], "sk")
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 1100
+    assert numbered.agg(F.max("sk")).first()[0] == 40_000
+
+
 def _union_find(nodes, links):
     parent = {n: n for n in nodes}
 
