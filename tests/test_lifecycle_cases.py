@@ -51,6 +51,25 @@ def table(df) -> set[tuple]:
     return {tuple(row) for row in df.collect()}
 
 
+def test_a_load_stages_its_orders_once(spark, world, tmp_path):
+    _, customers, _, shipping = world
+    staged = stage_lifecycle(
+        spark.createDataFrame([(n, n, 1 + n % 2, dt.datetime(2025, 1, 2)) for n in range(1, 5)], SOURCE_SCHEMAS["order_history"]),
+        spark.createDataFrame([(n, dt.date(2025, 1, 1), 50, 1) for n in range(1, 5)], SOURCE_SCHEMAS["cust_order"]))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    first, last = dt.date(2025, 1, 1), dt.date(2025, 12, 31)
+    fact, rejects = load_fact_order_history(
+        TableStore(spark, str(tmp_path)), staged.mapInArrow(counted, staged.schema), customers, shipping,
+        Calendar(build_dim_date(spark, first, last), first, last), AS_OF)
+    assert (fact.count(), rejects.count(), seen.value) == (2, 2, 4)
+
+
 def test_fact_rows(world):
     fact = world[0]
     assert table(fact.drop("history_id", "history_sk")) == {
