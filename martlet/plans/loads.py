@@ -71,7 +71,8 @@ def stage_order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pivot_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clean log pivoted to one date column per status label."""
-    return pivot_labels(published_mart(spark, source_dir).order_history_clean)
+    mart = published_mart(spark, source_dir)
+    return mart.answer("pivot_by_label", lambda: pivot_labels(mart.order_history_clean))
 
 
 def load_fact_order_history(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
