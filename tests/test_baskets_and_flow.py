@@ -52,6 +52,30 @@ def test_recommendations_follow_taste_and_leave_nobody_out(spark):
     assert hits == 1.0 >= popular
 
 
+def test_recommendations_match_a_plain_search_and_move_no_pairs(spark, capsys, monkeypatch):
+    """Made-up purchases, scored book by book; pairs and candidates stay in the task that makes them."""
+    monkeypatch.setattr(baskets, "TASK_ROWS", 300)  # many blocks
+    monkeypatch.setattr(baskets, "COMPANIONS", 4)
+    draw = random.Random(6)
+    bought = {(c, 10**10 + 7 * b) for c in range(40) for b in draw.sample(range(30), draw.choice([1, 2, 6, 12]))}
+    own = {c: {b for d, b in bought if d == c} for c, _ in bought}
+    buyers = Counter(b for _, b in bought)
+    together = Counter(pair for c in own for pair in permutations(own[c], 2))
+    excess = {(a, b): (n - buyers[a] * buyers[b] / len(own)) / (buyers[a] + baskets.PRIOR) for (a, b), n in together.items()}
+    close = {a: sorted((-x, b) for (c, b), x in excess.items() if c == a and x > 0)[:4] for a in buyers}
+    expected = {}
+    for c in own:
+        score = {b: buyers[b] / len(own) + sum(-x for a in own[c] for x, d in close[a] if d == b) for b in buyers.keys() - own[c]}
+        expected[c] = sorted(score.values(), reverse=True)[:5]
+    found = baskets.recommendations(spark.createDataFrame(sorted(bought), "customer_id long, book_id long"), 5)
+    rows_by_customer = {c: [r for r in sorted(found.collect()) if r["customer_id"] == c] for c in own}
+    assert {c: [r["score"] for r in rs] for c, rs in rows_by_customer.items()} == {c: pytest.approx(s) for c, s in expected.items()}
+    assert all(r["book_id"] in buyers and r["book_id"] not in own[c] for c, rs in rows_by_customer.items() for r in rs)
+    found.explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("companion" in line for line in exchanges)
+
+
 def test_status_paths(bookshop):
     found = rows(order_flow.status_paths(bookshop.order_history_clean))
     assert found == [
