@@ -10,8 +10,8 @@ Windows of 50 words are compared by fingerprints, in two steps:
 * Only groups whose stretches differ, at the edges of repeats, are compared
   again, window by window.
 
-The text itself is only exchanged to look up these edges and to cut the
-repeats. Partial minima are combined before each exchange, so a passage may
+Only texts with such edges or with repeats are exchanged, to look up the edges
+and to cut the repeats; all others stay where they are read. Partial minima are combined before each exchange, so a passage may
 stand in any share of all documents.
 """
 
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.tables import read_table, saved
+from martlet.llm.tables import read_table, saved, split_by_id
 from martlet.llm.words import U64, Words, mix, run_hashes, text_slices
 
 PASSAGE = 50      # words that make a repeat
@@ -96,9 +96,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     branching = nodes.groupBy("prefix").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b")
     leaders = nodes.join(branching.select("prefix"), "prefix").select(
         "prefix", "node", F.col("first").alias("doc_id"))
-    edges = stretches.join(leaders, ["prefix", "node", "doc_id"]).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "n")).alias("stretches"))
-    suffixes = saved(docs.join(edges, "doc_id").select("doc_id", "text", "stretches").mapInArrow(
+    edges = saved(stretches.join(leaders, ["prefix", "node", "doc_id"]).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "n")).alias("stretches")))
+    edged, _ = split_by_id(docs, edges, "doc_id")
+    suffixes = saved(edged.join(edges, "doc_id").select("doc_id", "text", "stretches").mapInArrow(
         _deepen, "doc_id long, node long, start int"))
     deep = suffixes.groupBy("node").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     single = suffixes.join(deep.drop("last"), "node").where("doc_id > first").select("doc_id", "start", F.lit(1).alias("n"))
@@ -134,9 +135,11 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     rows repeated with one id do not remove each other.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    repeats = repeated_passages(rows.where("doc_id is not null")).groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "n")).alias("repeats"))
-    return rows.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats").mapInArrow(
+    repeats = saved(repeated_passages(rows.where("doc_id is not null")).groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "n")).alias("repeats")))
+    touched, whole = split_by_id(rows, repeats, "doc_id")
+    found = touched.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats")
+    return found.unionByName(whole, allowMissingColumns=True).mapInArrow(
         _cut, "doc_id long, kept_text string, n_words long, n_removed long")
 
 

@@ -29,6 +29,22 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def split_by_id(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` may be among ``ids``, and those whose ``key`` surely is not.
+
+    ``ids`` sets one bit for each hashed id, in a bitmap of one byte for each
+    id, so the other rows can be told apart where they are and need not move
+    to a join. ``ids`` is read twice.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(8 * ids.count() + 1))
+    bit = F.bitmap_bit_position(place)
+    marks = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("_bucket"), "left").withColumn(
+        "_marked", F.col(key).isNotNull() & F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)))
+    return marked.where("_marked").select(*rows.columns), marked.where("not _marked").select(*rows.columns)
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether crc32 of the id's text falls in ``fold`` of ``folds``; a null id counts as an empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds == fold

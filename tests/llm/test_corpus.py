@@ -18,6 +18,7 @@ from martlet.llm import (
     context_tree, exact_dedup, jaccard_join, language, mixing, packing, passage_dedup, sharding, toxicity, vector_dedup,
 )
 from martlet.llm.components import connected
+from martlet.llm.tables import split_by_id
 
 SPACE = re.compile("[\x20\x09-\x0d]+")
 
@@ -80,6 +81,18 @@ def test_passages_equal_brute_force(docs, texts, none):
     assert passage_dedup.cut_repeats(none).count() == 0
 
 
+def test_only_rows_with_a_listed_id_move(spark, capsys):
+    rows = spark.range(-500, 5000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text")).unionByName(
+        spark.createDataFrame([(None, "no id")], "doc_id long, text string"))
+    ids = spark.range(0, 5000, 50).select(F.col("id").alias("doc_id"))
+    listed, others = split_by_id(rows, ids, "doc_id")
+    near, far = ([r[0] for r in part.select("doc_id").collect()] for part in (listed, others))
+    assert len(near) + len(far) == 5501 and set(range(0, 5000, 50)) <= set(near) and len(near) < 1500 and None in far
+    assert split_by_id(rows, ids.limit(0), "doc_id")[0].isEmpty()
+    others.explain()
+    assert not any("doc_id" in line and "Exchange hashpartitioning" in line and "text" in line for line in capsys.readouterr().out.splitlines())
+
+
 def test_similarity_join_equals_brute_force(docs, texts, none):
     sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if (w := words(t)) else set() for i, t in texts.items()}
     near = lambda a, b: bool(a and b) and len(a & b) >= 0.8 * len(a | b)
