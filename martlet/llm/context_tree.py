@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.tables import in_fold, read_table, saved
+from martlet.llm.tables import in_fold, lean, read_table, return_memory, saved
 from martlet.llm.words import U64, Words, text_slices
 
 DEPTH = 5                   # bytes of the longest context
@@ -85,6 +85,8 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     writer.write_batch(rows.slice(start, end - start))
                 texts.append(sink.getvalue().to_pybytes())
             yield pa.RecordBatch.from_arrays([pa.array(block[order][starts]), pa.array(texts, pa.binary())], names=["block", "texts"])
+            del rows, texts
+            return_memory()
 
 
 def _unbundled(block: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -306,7 +308,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("train").cast("int").alias("train"),
                        F.pmod(F.xxhash64("doc_id", F.crc32("text")), F.lit(blocks)).alias("block"))
     bundles = rows.mapInArrow(_bundle, "block long, texts binary")
-    listed = saved(bundles.groupBy("block").applyInArrow(_list_items, "block long, code long, n long"))
+    listed = saved(bundles.groupBy("block").applyInArrow(lambda block: lean(_list_items, block), "block long, code long, n long"))
     counts = saved(listed.groupBy("code").agg(F.sum("n").alias("n")))
     tokens, distinct = counts.where("code < 0 and n > 0").agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -323,9 +325,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     chance = F.log10((F.col("n") + 0.5) / F.lit(total)).alias("value")
     values = saved(coded.unionByName(counts.where("code < 0").select("code", chance)))
     needed = listed.drop("n").join(values, "code")
+    score = _score(float(np.log10(0.5 / total)))
     scored = bundles.groupBy("block").cogroup(
         needed.select(*(F.col(c).alias(c) for c in ("block", "code", "value"))).groupBy("block")).applyInArrow(
-        _score(float(np.log10(0.5 / total))), "doc_id long, n_tokens long, n_known long, base_score double, score double, n_bytes long")
+        lambda texts, items: lean(score, texts, items), "doc_id long, n_tokens long, n_known long, base_score double, score double, n_bytes long")
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,24 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    A Python worker is kept for later tasks and would otherwise keep what its largest one took, beside its successors.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def lean(work: Callable[..., pa.Table], *inputs: pa.Table) -> pa.Table:
+    """``work(*inputs)``, after which only its result takes memory."""
+    result = work(*inputs)
+    return_memory()
+    return result
+
+
 def split_by_id(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """``rows`` whose ``key`` may be among ``ids``, and those whose ``key`` surely is not.
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
@@ -77,3 +80,23 @@ def test_parts_of_a_common_context_add_up(monkeypatch):
     assert len(context_tree._parts(code)) > 10
     for a, b in zip(whole, [context_tree._weigh(grams), context_tree._predict(top)(grams)]):
         assert all(np.allclose(x, y) for x, y in zip(a, b))
+
+
+def test_a_worker_keeps_only_the_result():
+    code = """
+import os, sys
+import numpy as np
+import pyarrow as pa
+from martlet.llm.tables import lean
+def held():
+    with open("/proc/self/statm") as f:
+        return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+def work():
+    parts = [np.ones(12_000) for _ in range(3000)]  # 288 MB in small pieces; the last one stays
+    return pa.table({"n": parts[-1]})
+before = held()
+result = lean(work)
+print(held() - before)
+"""
+    found = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)})
+    assert int(found.stdout) < 60
