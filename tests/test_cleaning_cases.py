@@ -145,6 +145,41 @@ def test_many_copies_of_one_event_are_spread_in_chunks(spark, log, monkeypatch):
     assert labelled.count() == history.count()
 
 
+def test_the_log_moves_once_to_be_cleaned(spark, log):
+    history, orders = log
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = cleaning.label_events(history, orders, AS_OF)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    # The log, the orders, and the few events with a NULL.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_an_order_with_most_of_the_log_is_cleaned_alike(spark, log):
+    from martlet.operators import exchanges
+
+    history, orders = log
+    # Made up for the test: one order id that does not exist has nearly all events, each of them three times.
+    hot = spark.range(30_000).select(
+        (F.col("id") % 10_000 + 1000).alias("history_id"), F.lit(-1).cast("long").alias("order_id"), F.lit(1).alias("status_id"),
+        F.timestamp_seconds(F.col("id") % 10_000).cast(history.schema["status_date"].dataType).alias("status_date"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", exchanges.SPLIT: "true"}
+    before = {name: spark.conf.get(name, None) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        labelled = cleaning.label_events(history.unionByName(hot.repartition(8)), orders, AS_OF)
+        found = {r["reject_reason"]: r["count"] for r in labelled.where("order_id = -1").groupBy("reject_reason").count().collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert found == {cleaning.REASON_ORPHAN: 10_000, cleaning.REASON_DUPLICATE: 20_000}
+
+
 def test_regressions_across_ranges_of_one_hot_order(spark):
     import random
 
