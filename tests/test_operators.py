@@ -46,6 +46,17 @@ def test_no_task_numbers_more_rows_than_a_range_holds(spark, monkeypatch):
     assert numbered.agg(F.max("sk")).first()[0] == 40_000
 
 
+def test_more_shuffle_partitions_do_not_mean_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(keys, "LEAST_ROWS", 10)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        bounds = keys._boundaries(spark.range(20_000).toDF("k"), "k")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert 0 < len(bounds) + 1 <= max(2, spark.sparkContext.defaultParallelism)
+
+
 def _union_find(nodes, links):
     parent = {n: n for n in nodes}
 
