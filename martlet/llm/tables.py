@@ -27,7 +27,7 @@ def saved(df: DataFrame) -> DataFrame:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name shared storage")
     path = f"{base.rstrip('/')}/corpus/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

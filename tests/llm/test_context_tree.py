@@ -100,3 +100,10 @@ print(held() - before)
 """
     found = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)})
     assert int(found.stdout) < 60
+
+
+def test_saved_tables_are_stored_compactly(spark):
+    from martlet.llm.tables import saved
+
+    files = saved(spark.range(10).toDF("code")).inputFiles()
+    assert files and all(".zstd." in name for name in files)
