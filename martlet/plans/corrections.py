@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.dates import ts_literal
 from martlet.functions.text import fold_case, isbn_key, trim_blanks
+from martlet.operators.exchanges import enough_tasks
 from martlet.operators.transforms import conditional_split, conform_to_schema, delete_by_key
 from martlet.plans import cleaning
 from martlet.plans.common import scratch_store
@@ -55,7 +56,8 @@ def correct_fact_orders(store: TableStore, lines: DataFrame, as_of: dt.datetime)
         default="same", route_col="change").where("change != 'same'")
     found = routed.withColumns({
         "quantity_change": F.col("new_quantity") - F.col("quantity"), "revenue_change": F.col("new_revenue") - F.col("total_revenue")})
-    version = store.stage(CORRECTIONS, conform_to_schema(found, CORRECTION_SCHEMA, {"corrected_at": ts_literal(as_of)}))
+    with enough_tasks(store.spark, fact.count()):  # there are at least as many lines as orders
+        version = store.stage(CORRECTIONS, conform_to_schema(found, CORRECTION_SCHEMA, {"corrected_at": ts_literal(as_of)}))
     store.publish(CORRECTIONS, version, "append")
     return store.read_segment(CORRECTIONS, version)
 

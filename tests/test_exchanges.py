@@ -6,8 +6,9 @@ import pytest
 
 from bookshop import sources
 from martlet.operators import exchanges
-from martlet.plans import facts, mart, trends
-from martlet.plans.common import scratch_store
+from martlet.plans import corrections, facts, mart, trends
+from martlet.plans.common import DEFAULT_AS_OF, scratch_store
+from martlet.sources.store import TableStore
 
 
 @pytest.fixture
@@ -41,3 +42,20 @@ def test_a_refresh_and_a_report_have_a_task_for_every_few_orders(spark, settings
     answer = built.answer("best_sellers", question)
     assert int(seen[-1]) > 8
     assert sorted(answer.collect()) == sorted(trends.best_sellers(built.fact_orders, built.dim_book).collect())
+
+
+def _settings_while_staging(monkeypatch, settings, table):
+    """The settings under which ``table`` is written, with a task for every order."""
+    seen, stage = [], TableStore.stage
+    monkeypatch.setattr(exchanges, "TASK_ORDERS", 1)
+    monkeypatch.setattr(TableStore, "stage", lambda self, name, *a, **k: (
+        seen.append(settings()[0]) if name == table else None, stage(self, name, *a, **k))[1])
+    return seen
+
+
+def test_corrections_have_enough_tasks(spark, settings, monkeypatch):
+    src = sources(spark)
+    built = mart.refresh(scratch_store(spark, "mart"), src)
+    seen = _settings_while_staging(monkeypatch, settings, corrections.CORRECTIONS)
+    corrections.correct_fact_orders(built.store, src.order_line, DEFAULT_AS_OF)
+    assert seen == [str(max(8, built.fact_orders.count()))]
