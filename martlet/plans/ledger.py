@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.status import RECEIVED
+from martlet.operators.exchanges import enough_tasks
 from martlet.plans import cleaning
 from martlet.plans.mart import Mart, published_mart
 from martlet.sources.reader import Sources
@@ -95,7 +96,8 @@ def row_outcomes(src: Sources, mart: Mart) -> DataFrame:
 def write_ledger(src: Sources, mart: Mart) -> DataFrame:
     """Publish the ledger in the mart; raise :class:`RowsUnaccounted` if it disagrees with the source or mart tables."""
     store = mart.store
-    version = store.stage("source_row_ledger", row_outcomes(src, mart).coalesce(1))
+    with enough_tasks(store.spark, src.cust_order.count()):
+        version = store.stage("source_row_ledger", row_outcomes(src, mart).repartition(1))
     staged = store.read_segment("source_row_ledger", version)
     total, loaded = {}, {}
     for row in staged.collect():  # a few outcomes for each of six tables

@@ -6,7 +6,7 @@ import pytest
 
 from bookshop import sources
 from martlet.operators import exchanges
-from martlet.plans import corrections, facts, mart, trends
+from martlet.plans import corrections, facts, ledger, mart, trends
 from martlet.plans.common import DEFAULT_AS_OF, scratch_store
 from martlet.sources.store import TableStore
 
@@ -59,3 +59,11 @@ def test_corrections_have_enough_tasks(spark, settings, monkeypatch):
     seen = _settings_while_staging(monkeypatch, settings, corrections.CORRECTIONS)
     corrections.correct_fact_orders(built.store, src.order_line, DEFAULT_AS_OF)
     assert seen == [str(max(8, built.fact_orders.count()))]
+
+
+def test_the_ledger_has_enough_tasks(spark, settings, monkeypatch):
+    src = sources(spark)
+    built = mart.refresh(scratch_store(spark, "mart"), src)
+    seen = _settings_while_staging(monkeypatch, settings, "source_row_ledger")
+    ledger.write_ledger(src, built)
+    assert seen == [str(max(8, src.cust_order.count()))]
